@@ -25,6 +25,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct children of ``path``; empty when it does not exist."""
     fs, hpath = _fs_and_path(spark, path)
