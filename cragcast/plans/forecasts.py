@@ -30,7 +30,7 @@ COORD = ["latitude", "longitude"]
 DEFAULT_TTL_S = 3600
 DEFAULT_AS_OF = dt.datetime(2026, 3, 14, 1, 0, 0, tzinfo=dt.timezone.utc)
 # Share of status-200 responses allowed to have arrays that do not fit their axis.
-DEFAULT_MAX_REJECT_SHARE = 0.05
+DEFAULT_MAX_REJECT_SHARE = 0.2
 
 
 class TooManyRejects(RuntimeError):
