@@ -188,10 +188,14 @@ def load_star_schema(spark: SparkSession, source_dir: str, ws: Workspace | None
     raises before the pointer flips, so the previous tables stay readable.
     """
     ws = _workspace(spark, source_dir, ws)
+    # Each table is written once, straight into the free slot; the fact is
+    # built from the dimensions as written.
     tables = {
-        DIM_ROUTES: dim_routes(spark, source_dir, ws=ws),
-        DIM_WEATHER: dim_hourly_weather(spark, source_dir, ws),
-        FACT_TABLE: fact_hourly_route_weather(spark, source_dir, ws),
+        DIM_ROUTES: lambda _: build_dim_routes(clean_routes(spark, source_dir, ws),
+                                               domain_pairs(spark, source_dir), "quarantine"),
+        DIM_WEATHER: lambda _: build_dim_weather(clean_forecasts(spark, source_dir, ws),
+                                                 fetch_plan(spark, source_dir, ws)),
+        FACT_TABLE: lambda written: build_fact(written[DIM_ROUTES], written[DIM_WEATHER]),
     }
     published = warehouse(spark, ws).write(tables, before_publish=check_keys)
     register_views(published)

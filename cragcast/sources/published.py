@@ -50,22 +50,26 @@ class PublishedGroup:
         current = self.current_slot()
         return _SLOTS[1] if current == _SLOTS[0] else _SLOTS[0]
 
-    def write(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None,
+    def write(self, tables: dict, partition_by: dict[str, list[str]] | None = None,
               before_publish=None) -> dict[str, DataFrame]:
         """Write ``tables`` into the free slot, run ``before_publish`` on the
         written tables (it may raise to abort), then publish them together.
 
-        Returns the published tables, read back.
+        A table may be given as a function of the tables written before it
+        (in dict order), so a later table can be built from the written, and
+        therefore stable, earlier ones.  Returns the published tables.
         """
         slot = self.next_slot()
         partition_by = partition_by or {}
-        for name, df in tables.items():
+        written: dict[str, DataFrame] = {}
+        for name, table in tables.items():
+            df = table(dict(written)) if callable(table) else table
             writer = df.write.mode("overwrite")
             if partition_by.get(name):
                 writer = writer.partitionBy(*partition_by[name])
-            writer.parquet(f"{self.root}/{slot}/{name}")
-        written = {name: self.spark.read.parquet(f"{self.root}/{slot}/{name}")
-                   for name in tables}
+            path = f"{self.root}/{slot}/{name}"
+            writer.parquet(path)
+            written[name] = self.spark.read.parquet(path).select(*df.columns)
         if before_publish is not None:
             before_publish(written)
         storage.write_text_atomically(
