@@ -1,14 +1,19 @@
-"""Stage snapshots: each stage is overwritten as Parquet and read back typed.
-
-A ``Workspace`` names the folders one source dataset's jobs write to.  Reading a
-snapshot back also cuts the lineage of the plan that produced it, so a later
-stage, or a retried task, never re-runs the upstream work.
+"""Stage snapshots: each stage is written as Parquet and read back typed.
+
+A ``Workspace`` names the folders one run of the jobs over a source dataset
+writes to.  Reading a snapshot back also cuts the lineage of the plan that
+produced it, so a later stage, or a retried task, never re-runs the upstream
+work.  Snapshots live under ``snapshots/<stage>/<run id>``: a new run's
+snapshot supersedes the previous one of its stage without deleting files
+that DataFrames of an earlier run may still be reading.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +38,7 @@ class Workspace:
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.root = (root or f"{output_root(spark)}/{_slug(self.source_dir)}").rstrip("/")
+        self.run_id = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
         self._written: dict[str, str] = {}
         self._columns: dict[str, list[str]] = {}
 
@@ -40,7 +46,7 @@ class Workspace:
         return "/".join([self.root, *parts])
 
     def snapshot_path(self, stage: str) -> str:
-        return self.path("snapshots", stage)
+        return self.path("snapshots", stage, self.run_id)
 
     def write_snapshot(self, stage: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Overwrite the stage's snapshot with ``df`` and return it read back."""
