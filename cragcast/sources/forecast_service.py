@@ -127,11 +127,8 @@ def _fetch_partitions(transport: Transport, url: str, task_rate: float, max_retr
                 row["fetched_at"] = now
                 row["stored_at"] = now
                 rows.append(row)
-            out = pd.DataFrame(rows)
-            for name in columns:
-                if name not in out:
-                    out[name] = None
-            yield out[columns]
+            # Every field explicitly, None where a failed request has no value.
+            yield pd.DataFrame([{c: row.get(c) for c in columns} for row in rows], columns=columns)
     return run
 
 
