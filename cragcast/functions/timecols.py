@@ -17,7 +17,3 @@ def utc_wall_clock(ts: Column) -> Column:
     """The instant's UTC wall-clock time as a zone-less ``TIMESTAMP_NTZ``."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts),
                            F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-
-
-def epoch_seconds_to_instant(seconds: Column) -> Column:
-    return F.timestamp_seconds(seconds)

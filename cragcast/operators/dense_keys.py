@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cragcast.session import checkpoint_root
+
 _TAG = "__row_tag"
 _PART = "__part"
 _OFFSET = "__offset"
@@ -26,6 +28,7 @@ def with_dense_key(df: DataFrame, order: list[Column], name: str,
 
     ``order`` must be a total order (ties get an arbitrary but fixed order).
     """
+    checkpoint_root(df.sparkSession)   # make sure a reliable checkpoint folder is set
     ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     tagged = (ranged.sortWithinPartitions(*order)
               .withColumn(_TAG, F.monotonically_increasing_id())

@@ -18,23 +18,3 @@ def explode_children(df: DataFrame, array_col: str, pos_name: str, child_name: s
     keep = [c for c in (keep if keep is not None else df.columns) if c != array_col]
     return df.select(*[F.col(f"`{c}`") for c in keep],
                      F.posexplode_outer(F.col(array_col)).alias(pos_name, child_name))
-
-
-def unnest_struct(df: DataFrame, struct_col: str, renames: dict[str, str] | None = None,
-                  fields: list[str] | None = None) -> DataFrame:
-    """Replace ``struct_col`` by its fields, renamed by ``renames``.
-
-    On a name clash with an existing column the existing (parent) column wins
-    and the child field is dropped, unless ``renames`` gives it another name.
-    """
-    renames = renames or {}
-    struct_type = df.schema[struct_col].dataType
-    names = fields if fields is not None else [f.name for f in struct_type.fields]
-    parents = [c for c in df.columns if c != struct_col]
-    children = []
-    for name in names:
-        out_name = renames.get(name, name)
-        if out_name in parents:
-            continue
-        children.append(F.col(f"{struct_col}.{name}").alias(out_name))
-    return df.select(*[F.col(f"`{c}`") for c in parents], *children)

@@ -157,12 +157,6 @@ FACT_SCHEMA = T.StructType([
     T.StructField("precipitation_percentage", T.IntegerType()),
 ])
 
-WAREHOUSE_SCHEMAS = {
-    DIM_ROUTES: DIM_ROUTES_SCHEMA,
-    DIM_WEATHER: DIM_WEATHER_SCHEMA,
-    FACT_TABLE: FACT_SCHEMA,
-}
-
 # Names of the two closed domains in ``value_domains``.
 ROCK_TYPE_DOMAIN = "rock_type"
 CLIMBING_TYPE_DOMAIN = "climbing_type"

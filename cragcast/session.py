@@ -66,12 +66,3 @@ def output_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return f"{checkpoint_root(spark)}/cragcast"
-
-
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the SQL settings that a running session may still change."""
-    for key, value in RECOMMENDED_CONF.items():
-        try:
-            spark.conf.set(key, value)
-        except Exception:  # static settings cannot change on a live session
-            pass

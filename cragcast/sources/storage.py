@@ -30,14 +30,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the direct children of ``path``; empty when it does not exist."""
-    fs, hpath = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
-
-
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):
@@ -76,10 +68,3 @@ def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
         fs.delete(hpath, False)
     if not fs.rename(tmp, hpath):
         raise IOError(f"could not publish {path}")
-
-
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the calling job created earlier in the same run."""
-    fs, hpath = _fs_and_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)

@@ -158,3 +158,17 @@ def test_catalogue_files_scan_and_quarantine(spark, tiny):
     routes = catalogue_files.multi_country_catalogue(spark, tiny, ws=ws).collect()
     # Crag 20 comes from the newer Welsh file (a placeholder row); the object without id has no coordinate.
     assert [(r["file_id"], r["crag_id"], r["country"]) for r in routes] == [(13, 20, None)]
+
+
+def test_warehouse_tables_have_the_published_types(spark, tiny):
+    from cragcast.schemas import DIM_ROUTES_SCHEMA, DIM_WEATHER_SCHEMA, FACT_SCHEMA
+
+    def types(schema):
+        return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+    ws = Workspace(spark, tiny)
+    assert types(warehouse.dim_routes(spark, tiny, ws=ws).schema) == types(DIM_ROUTES_SCHEMA)
+    assert types(warehouse.dim_hourly_weather(spark, tiny, ws).schema) == types(DIM_WEATHER_SCHEMA)
+    assert types(warehouse.fact_hourly_route_weather(spark, tiny, ws).schema) == types(FACT_SCHEMA)
+    catalog = warehouse.warehouse_catalog(spark, tiny, ws).collect()
+    assert [(r["column_name"], r["data_type"]) for r in catalog if r["table_name"] == "dimRoutes"] == \
+        types(DIM_ROUTES_SCHEMA)
