@@ -223,8 +223,13 @@ def published_tables(spark: SparkSession, source_dir: str, ws: Workspace | None
 
 
 def fact_preview(spark: SparkSession, source_dir: str, ws: Workspace | None = None) -> DataFrame:
-    """The five fact rows with the smallest (route_id, weather_id)."""
-    fact = fact_hourly_route_weather(spark, source_dir, ws)
+    """The five fact rows with the smallest (route_id, weather_id).
+
+    The fact is not written for this: the join feeds a top-five sort that
+    keeps five rows per task.
+    """
+    ws = _workspace(spark, source_dir, ws)
+    fact = build_fact(dim_routes(spark, source_dir, ws=ws), dim_hourly_weather(spark, source_dir, ws))
     return fact.orderBy("route_id", "weather_id").limit(5)
 
 

@@ -144,3 +144,16 @@ def approx_temperature_quantiles(spark: SparkSession, source_dir: str, accuracy:
     return (weather.groupBy(utc_day(F.col("date")).alias("day"))
             .agg(F.count("temperature_c").alias("n"), q.alias("q"))
             .select("day", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
+
+
+def forecast_coverage_by_county(spark: SparkSession, source_dir: str, ws: Workspace | None = None) -> DataFrame:
+    """Per county: cleaned crags, those whose exact coordinate has hourly
+    weather, and the covered share - where the forecast fetch left gaps."""
+    ws = _workspace(spark, source_dir, ws)
+    crags = clean_routes(spark, source_dir, ws).select("crag_id", "county", "latitude", "longitude").distinct()
+    covered = clean_forecasts(spark, source_dir, ws).select("latitude", "longitude").distinct() \
+        .withColumn("covered", F.lit(True))
+    joined = crags.join(covered, ["latitude", "longitude"], "left")
+    return (joined.groupBy("county")
+            .agg(F.count(F.lit(1)).alias("crags"), F.count_if(F.col("covered").isNotNull()).alias("crags_with_weather"))
+            .withColumn("covered_share", F.col("crags_with_weather") / F.col("crags")))

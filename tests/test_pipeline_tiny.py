@@ -172,3 +172,17 @@ def test_warehouse_tables_have_the_published_types(spark, tiny):
     catalog = warehouse.warehouse_catalog(spark, tiny, ws).collect()
     assert [(r["column_name"], r["data_type"]) for r in catalog if r["table_name"] == "dimRoutes"] == \
         types(DIM_ROUTES_SCHEMA)
+
+
+def test_forecast_coverage_by_county_matches_a_direct_count(spark, tiny):
+    ws = Workspace(spark, tiny)
+    got = {r["county"]: (r["crags"], r["crags_with_weather"]) for r in
+           weather.forecast_coverage_by_county(spark, tiny, ws).collect()}
+    cleaned = catalogue.clean_routes(spark, tiny, ws).collect()
+    hourly = {(r["latitude"], r["longitude"]) for r in forecasts.clean_forecasts(spark, tiny, ws).collect()}
+    crags = {(r["crag_id"], r["county"], r["latitude"], r["longitude"]) for r in cleaned}
+    expected = {}
+    for _, county, lat, lon in crags:
+        n, k = expected.get(county, (0, 0))
+        expected[county] = (n + 1, k + ((lat, lon) in hourly))
+    assert got == expected == {"Peak": (3, 2)}
