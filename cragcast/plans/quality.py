@@ -465,7 +465,10 @@ def validate(spark: SparkSession, routes: DataFrame, weather: DataFrame, report_
         raise ValueError("on_failure must be 'warn' or 'fail'")
     results = (C.run_checks(routes, CRAG_SUITE, route_checks(routes))
                .unionByName(C.run_checks(weather, WEATHER_SUITE, weather_checks(weather))))
-    results = results.cache()   # 28 rows, read by the report, the gate and the caller
+    # 28 rows, read by the report, the gate and the caller: evaluate the suites
+    # once, as a small table beside the reports.
+    results.coalesce(1).write.mode("overwrite").parquet(f"{report_dir}/results")
+    results = spark.read.parquet(f"{report_dir}/results")
     summary = summarize(results)
     prints = fingerprints(routes, weather)
     report = (results.groupBy("suite").agg(F.sort_array(F.collect_list(F.struct(*C.RESULT_COLUMNS[1:])))
@@ -476,7 +479,7 @@ def validate(spark: SparkSession, routes: DataFrame, weather: DataFrame, report_
         .alias("statistics"), "results", F.struct("row_count", F.col("fingerprint").cast("string")
                                                   .alias("fingerprint")).alias("batch")))
         .alias("value"))
-     .repartition(1, "suite").write.mode("overwrite").partitionBy("suite").text(report_dir))
+     .repartition(1, "suite").write.mode("overwrite").partitionBy("suite").text(f"{report_dir}/reports"))
     failed = summary.filter(~F.col("success")).select("suite").collect()
     out = results.orderBy("suite", "check_index")
     if failed and on_failure == "fail":
@@ -490,5 +493,5 @@ def validate_datasets(spark: SparkSession, source_dir: str, on_failure: str = "w
     ws = _workspace(spark, source_dir, ws)
     routes = route_table(spark, source_dir, ws)
     weather = weather_table(spark, source_dir, ws)
-    return validate(spark, routes, weather, ws.path("reports"), on_failure)
+    return validate(spark, routes, weather, ws.path("reports", ws.run_id), on_failure)
 

@@ -74,7 +74,7 @@ def daily_refresh(spark: SparkSession, source_dir: str, on_failure: str = "warn"
     weather = hourly_forecasts(spark, source_dir, ws)
     clean_forecasts(spark, source_dir, ws)
     validate(spark, route_table(spark, source_dir, ws), weather_table(spark, source_dir, ws),
-             ws.path("reports"), on_failure)
+             ws.path("reports", ws.run_id), on_failure)
     sizes = load_star_schema(spark, source_dir, ws).withColumnRenamed("table_name", "stage")
     stages = _counts([("extracted", extracted), ("flattened", flattened), ("cleaned", cleaned),
                       ("rejected", rejected), ("planned_coordinates", planned), ("weather", weather)])

@@ -27,7 +27,9 @@ def build_session(app_name: str = "cragcast", master: str | None = None,
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    quiet = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    quiet = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false",
+             # Remove checkpoint files once nothing refers to them any more.
+             "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
     for key, value in {**RECOMMENDED_CONF, **quiet, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
