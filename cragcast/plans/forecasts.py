@@ -118,9 +118,9 @@ def length_rejects(responses: DataFrame) -> DataFrame:
     bad = responses.filter((F.col("status") == 200) & ~usable())
     out = bad.select(
         "response_id", *COORD, expected_steps().alias("expected_hours"),
-        F.size("temperature_2m").alias("temperature_len"),
-        F.size("relative_humidity_2m").alias("humidity_len"),
-        F.size("precipitation").alias("precipitation_len"))
+        *[F.when(F.col(a).isNotNull(), F.size(a)).alias(n) for a, n in
+          [("temperature_2m", "temperature_len"), ("relative_humidity_2m", "humidity_len"),
+           ("precipitation", "precipitation_len")]])
     # Copies of a response are identical; keep one of each.
     return out.dropDuplicates(["response_id"])
 
