@@ -1,11 +1,12 @@
 """Persistent merges: the crag catalogue keyed by id, and hourly weather
 keyed by coordinate and hour.
 
-Both are published through ``PublishedGroup``: a merge writes the complete new
-version into the free slot and flips the pointer last, so a rerun or a
-restart after a stop never leaves a half-merged table.  Both merges are
-idempotent and order-free: the winner of a key is a maximum, and repeated
-input rows collapse.
+The catalogue is published through ``PublishedGroup``: a merge writes the
+complete new version history into the free slot and flips the pointer last.
+The weather table is partitioned by UTC day and a merge rewrites only the
+days that new responses touch.  Both merges are idempotent and order-free:
+the winner of a key is a maximum, and repeated input rows collapse, so a
+rerun or a restart after a stop gives the same table.
 """
 
 from __future__ import annotations
@@ -13,8 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cragcast.functions.timecols import utc_day
+from cragcast.operators.dedupe import latest_per_key
 from cragcast.plans.catalogue import nested_route_count
 from cragcast.plans.forecasts import UPSERT_COLUMNS, merge_latest, responses_table
+from cragcast.sources import storage
 from cragcast.sources.published import PublishedGroup
 from cragcast.sources.snapshots import Workspace
 from cragcast.sources.tables import read_table
@@ -71,13 +75,41 @@ def crag_catalogue_upsert(spark: SparkSession, source_dir: str, ws: Workspace |
     return merge_crags(group, read_table(spark, source_dir, "crags"))
 
 
-def merge_weather(group: PublishedGroup, responses: DataFrame) -> DataFrame:
-    merged = merge_latest(group.read("weather"), responses)
-    return group.write({"weather": merged})["weather"]
+WEATHER_TABLE_SCHEMA = ("latitude double, longitude double, date timestamp, temperature_c float, "
+                        "relative_humidity_percentage float, precipitation_percentage float, "
+                        "response_id bigint, fetched_at timestamp, day date")
+
+
+def merge_weather(spark: SparkSession, table: str, responses: DataFrame, staging: str) -> DataFrame:
+    """Merge usable responses into the day-partitioned weather table at ``table``.
+
+    Only the UTC days that the new responses touch are read (partition
+    pruning), merged and rewritten (dynamic partition overwrite); the merged
+    days are first written to ``staging`` so the overwrite does not read the
+    partitions it replaces.  The merge keeps the maximum of (fetched_at,
+    response_id) per key, so repeating it after a stop, or with the same
+    responses, gives the same table.
+    """
+    incoming = merge_latest(None, responses).withColumn("day", utc_day(F.col("date")))
+    incoming.write.mode("overwrite").parquet(f"{staging}/incoming")
+    incoming = spark.read.parquet(f"{staging}/incoming")
+    days = [r["day"] for r in incoming.select("day").distinct().collect()]   # bounded by the forecast horizon
+    if storage.exists(spark, table) and days:
+        current = spark.read.schema(WEATHER_TABLE_SCHEMA).parquet(table).filter(F.col("day").isin(*days))
+        combined = current.unionByName(incoming.select(*current.columns))
+    else:
+        combined = incoming
+    merged = latest_per_key(combined, ["latitude", "longitude", "date"],
+                            [F.col("fetched_at").desc(), F.col("response_id").desc()], null_keys="drop")
+    merged.write.mode("overwrite").parquet(f"{staging}/merged")
+    (spark.read.parquet(f"{staging}/merged").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
+    return spark.read.schema(WEATHER_TABLE_SCHEMA).parquet(table)
 
 
 def latest_forecast_upsert(spark: SparkSession, source_dir: str, ws: Workspace | None = None) -> DataFrame:
     """Merge every usable response into the persistent hourly weather table."""
     ws = _workspace(spark, source_dir, ws)
-    group = PublishedGroup(spark, ws.path("tables", "hourly_weather"))
-    return merge_weather(group, responses_table(spark, source_dir)).select(*UPSERT_COLUMNS)
+    merged = merge_weather(spark, ws.path("tables", "hourly_weather"), responses_table(spark, source_dir),
+                           ws.path("staging", "hourly_weather", ws.run_id))
+    return merged.select(*UPSERT_COLUMNS)

@@ -70,3 +70,15 @@ def test_fetch_monitor_counts_each_response_once(spark, tmp_path):
     ok = rows[(200, "2026-03-01")]
     assert ok["responses"] == 5 and ok["late"] == 1 and ok["attempts"] == 5
     assert rows[(500, "2026-03-01")]["responses"] == 1
+
+
+def test_weather_merge_in_batches_rewrites_only_touched_days(spark, tmp_path):
+    from cragcast.plans.upserts import merge_weather
+    table = str(tmp_path / "weather")
+    everything = spark.createDataFrame(RESPONSE_ROWS, FORECAST_RESPONSES)
+    merge_weather(spark, table, spark.createDataFrame(RESPONSE_ROWS[1:3], FORECAST_RESPONSES), str(tmp_path / "s1"))
+    merge_weather(spark, table, spark.createDataFrame(RESPONSE_ROWS[3:], FORECAST_RESPONSES), str(tmp_path / "s2"))
+    merge_weather(spark, table, spark.createDataFrame(RESPONSE_ROWS[:1], FORECAST_RESPONSES), str(tmp_path / "s3"))
+    again = merge_weather(spark, table, everything, str(tmp_path / "s4"))   # a rerun changes nothing
+    expected = merge_latest(None, everything).drop("fetched_at")
+    assert _as_set(again.select(*expected.columns)) == _as_set(expected)
