@@ -20,6 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cragcast.session import output_root
 
 
+# Version of the folder layout under the output root.  State written by
+# another layout (another version of the library) lives beside it and is
+# never read back by this one.
+LAYOUT_VERSION = 2
+
+
 def _slug(source_dir: str) -> str:
     base = re.sub(r"[^A-Za-z0-9]+", "_", source_dir.rstrip("/").split("/")[-1]) or "source"
     digest = hashlib.sha1(source_dir.encode("utf-8")).hexdigest()[:10]
@@ -37,7 +43,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None):
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
-        self.root = (root or f"{output_root(spark)}/{_slug(self.source_dir)}").rstrip("/")
+        self.root = (root or f"{output_root(spark)}/layout{LAYOUT_VERSION}/{_slug(self.source_dir)}").rstrip("/")
         self.run_id = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
         self._written: dict[str, str] = {}
         self._columns: dict[str, list[str]] = {}

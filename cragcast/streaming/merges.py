@@ -8,10 +8,10 @@ with the same id and the same input, so the replay overwrites its own
 partition: every batch's effect lands exactly once, and the checkpoint makes
 a restart resume where it stopped.
 
-The merged tables are views over the log: the winner of each key is a
-maximum (latest fetch, latest scrape, newest file), so arrival order, late
-arrivals and repeated rows do not change them.  Logs are partitioned by a
-second, coarse column where reads can prune on it (the UTC day for weather).
+The catalogue and crag tables are views over their logs; the weather table
+is merged in place, one touched UTC day at a time.  The winner of each key
+is a maximum (latest fetch, latest scrape, newest file), so arrival order,
+late arrivals and repeated rows do not change the result.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cragcast.functions.timecols import utc_day
-from cragcast.operators.dedupe import latest_per_key
 from cragcast.plans.catalogue_files import clean_file_routes, newest_objects
-from cragcast.plans.forecasts import UPSERT_COLUMNS, length_rejects, rename_measures_keep, unpack, usable
-from cragcast.plans.upserts import CATALOGUE_COLUMNS, catalogue_from_versions, crag_versions
+from cragcast.plans.forecasts import UPSERT_COLUMNS, length_rejects
+from cragcast.plans.upserts import (CATALOGUE_COLUMNS, WEATHER_TABLE_SCHEMA, catalogue_from_versions, crag_versions,
+                                    merge_weather)
 from cragcast.plans.weather import is_good_hour
 from cragcast.schemas import CATALOGUE_FILES, CRAGS, FORECAST_RESPONSES
 from cragcast.sources import catalogue_json as CJ
@@ -79,14 +79,16 @@ def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, output_mode
 # Forecast responses -> hourly weather (and good hours)
 # --------------------------------------------------------------------------
 
-WEATHER_LOG_SCHEMA = ("latitude double, longitude double, date timestamp, temperature_c float, "
-                      "relative_humidity_percentage float, precipitation_percentage float, "
-                      "response_id bigint, fetched_at timestamp, day date, batch bigint")
-
-
 class ForecastMerge:
     """Keeps the hourly weather table (and optionally good hours) up to date
-    from a folder of stored forecast responses."""
+    from a folder of stored forecast responses.
+
+    Each micro-batch is merged into the day-partitioned weather table, which
+    rewrites only the UTC days its responses touch; with ``good_hours`` the
+    good-hour counts of those days are recomputed and their partitions
+    replaced.  Replaying an epoch repeats the same max-based merge, so its
+    effect lands once.
+    """
 
     def __init__(self, spark: SparkSession, source: str, root: str, good_hours: bool = False,
                  max_files_per_trigger: int | None = None):
@@ -95,53 +97,39 @@ class ForecastMerge:
         self.max_files = max_files_per_trigger
 
     @property
-    def weather_log(self) -> str:
-        return f"{self.root}/weather_log"
+    def weather_path(self) -> str:
+        return f"{self.root}/weather"
 
     @property
-    def good_log(self) -> str:
-        return f"{self.root}/good_hours_log"
+    def good_path(self) -> str:
+        return f"{self.root}/good_hours"
 
     def _handle(self, batch: DataFrame, epoch_id: int) -> None:
         write_batch(length_rejects(batch), f"{self.root}/rejects", epoch_id)
-        hourly = rename_measures_keep(unpack(batch.filter(usable()), keep=["fetched_at", "response_id"]))
-        reduced = latest_per_key(hourly, [*COORD, "date"],
-                                 [F.col("fetched_at").desc(), F.col("response_id").desc()], null_keys="drop")
-        write_batch(reduced.withColumn("day", utc_day(F.col("date"))), self.weather_log, epoch_id, ["day"])
+        staging = f"{self.root}/staging/{epoch_id}"
+        merged = merge_weather(self.spark, self.weather_path, batch, staging)
         if self.good_hours:
-            touched = (self.spark.read.schema(WEATHER_LOG_SCHEMA).parquet(self.weather_log)
-                       .filter(F.col("batch") == epoch_id).select(*COORD, "day").distinct())
-            days = [r["day"] for r in touched.select("day").distinct().collect()]   # a week per response
-            current = self.weather(days, touched)
-            write_batch(good_hours_of(current.withColumn("day", utc_day(F.col("date")))), self.good_log, epoch_id)
+            incoming = self.spark.read.parquet(f"{staging}/incoming")
+            days = [r["day"] for r in incoming.select("day").distinct().collect()]   # the forecast horizon
+            if days:
+                revised = good_hours_of(merged.filter(F.col("day").isin(*days)))
+                (revised.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("day").parquet(self.good_path))
 
     def run(self) -> None:
         stream = read_stream(self.spark, self.source, FORECAST_RESPONSES, self.max_files)
         run_until_caught_up(stream, self._handle, f"{self.root}/checkpoint")
 
-    def weather(self, days=None, keys: DataFrame | None = None) -> DataFrame:
-        """The merged weather table.
-
-        ``days`` restricts it to those UTC days (pruning the log's day
-        partitions) and ``keys`` to those (latitude, longitude, day).
-        """
-        log = read_log(self.spark, self.weather_log, WEATHER_LOG_SCHEMA)
-        if log is None:
-            return self.spark.createDataFrame([], WEATHER_LOG_SCHEMA).select(*UPSERT_COLUMNS)
-        if days is not None:
-            log = log.filter(F.col("day").isin(*days))
-        if keys is not None:
-            log = log.join(keys, [*COORD, "day"], "left_semi")
-        latest = latest_per_key(log, [*COORD, "date"], [F.col("fetched_at").desc(), F.col("response_id").desc()],
-                                null_keys="drop")
-        return latest.select(*UPSERT_COLUMNS)
+    def weather(self) -> DataFrame:
+        """The merged weather table."""
+        if not storage.exists(self.spark, self.weather_path):
+            return self.spark.createDataFrame([], WEATHER_TABLE_SCHEMA).select(*UPSERT_COLUMNS)
+        return self.spark.read.schema(WEATHER_TABLE_SCHEMA).parquet(self.weather_path).select(*UPSERT_COLUMNS)
 
     def good_hours_table(self) -> DataFrame:
-        log = read_log(self.spark, self.good_log)
-        if log is None:
+        if not storage.exists(self.spark, self.good_path):
             return good_hours_of(self.weather().withColumn("day", utc_day(F.col("date"))))
-        latest = latest_per_key(log, [*COORD, "day"], [F.col("batch").desc()], null_keys="drop")
-        return latest.select(*COORD, "day", "hours", "good_hours")
+        return self.spark.read.parquet(self.good_path).select(*COORD, "day", "hours", "good_hours")
 
 
 def good_hours_of(weather_with_day: DataFrame) -> DataFrame:
