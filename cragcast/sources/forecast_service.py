@@ -21,6 +21,7 @@ execution off for the fetch job.
 from __future__ import annotations
 
 import json
+import sys
 import time
 import urllib.error
 import urllib.parse
@@ -28,11 +29,16 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cragcast.schemas import FORECAST_RESPONSES
 
+# The fetch runs in Python workers on the executors; ship this module's code
+# with each task so the workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_URL = "https://api.open-meteo.com/v1/forecast"
 HOURLY_VARIABLES = ("temperature_2m", "relative_humidity_2m", "precipitation")
 RETRY_STATUSES = frozenset({429, 500, 502, 503, 504})
