@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cragcast.llm import language_id, packing, quality, simhash
+from cragcast.llm import embeddings, language_id, packing, quality, simhash, url_filter
 from cragcast.llm.common import read_table
 
 
+# Host, path and verdict of the url rules that hold whatever the mined rules say.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
+             ("org", "/fr/", "allow")]
+
+
 def _held_out(folds: int, fold: int):
     """Documents of one fold are kept out of every fit."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
@@ -38,3 +43,23 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens; one row per piece."""
     return packing.pack_documents(read_table(spark, source_dir, "documents"), packing.default_tokenizer())
+
+
+def duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return embeddings.vector_components(read_table(spark, source_dir, "embeddings"))
+
+
+def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Block or allow every page by its url.
+
+    The label of the document with the page's id says whether a url led to
+    unwanted text: low quality or toxic.
+    """
+    pages = read_table(spark, source_dir, "pages").select("page_id", "url")
+    labels = read_table(spark, source_dir, "labels").select(
+        F.col("doc_id").alias("page_id"), F.expr("quality = 0 or toxic = 1").alias("blocked"))
+    labelled = url_filter.with_url_parts(pages).join(labels, "page_id").select(
+        url_filter.url_tokens(F.col("host"), F.col("path")).alias("tokens"), "blocked")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(pages, rules, url_filter.mine_rules(labelled))
