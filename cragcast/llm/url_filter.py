@@ -33,7 +33,8 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence:
 
     ``labelled`` has ``tokens`` and the boolean ``blocked``.  Keeps combinations
     that occur, together with the label, in at least ``min_support`` of the urls,
-    and of which at least ``min_confidence`` are blocked.  ``anchor`` is the
+    and of which at least ``min_confidence`` are blocked; a combination that holds
+    all tokens of a shorter one adds nothing and is dropped.  ``anchor`` is the
     token under which the inverted index files the rule: its rarest.
     """
     baskets = labelled.where("tokens is not null and blocked is not null").select(
@@ -42,8 +43,14 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence:
     rules = model.associationRules.where(F.col("consequent")[0] == BLOCKED).select(
         F.col("antecedent").alias("rule_tokens"), "confidence", "support")
     singles = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    return (rules.withColumn("token", F.explode("rule_tokens")).join(singles, "token")
-            .groupBy("rule_tokens", "confidence", "support").agg(F.min_by("token", F.struct("freq", "token")).alias("anchor")))
+    filed = (rules.withColumn("token", F.explode("rule_tokens")).join(singles, "token")
+             .groupBy("rule_tokens", "confidence", "support")
+             .agg(F.min_by("token", F.struct("freq", "token")).alias("anchor")))
+    general = filed.select(F.col("anchor").alias("token"), F.col("rule_tokens").alias("fewer"))
+    implied = (filed.withColumn("token", F.explode("rule_tokens")).join(general, "token")
+               .where((F.size("fewer") < F.size("rule_tokens")) & (F.size(F.array_except("fewer", "rule_tokens")) == 0))
+               .select("rule_tokens").distinct())
+    return filed.join(implied, "rule_tokens", "left_anti")
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, mined: DataFrame) -> DataFrame:
