@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cragcast.llm import embeddings, language_id, packing, quality, simhash, url_filter
+from cragcast.llm import (decontamination, embeddings, language_id, line_dedup, packing, quality, simhash,
+                          substring_dedup, url_filter)
 from cragcast.llm.common import read_table
 
 
@@ -63,3 +64,19 @@ def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
         url_filter.url_tokens(F.col("host"), F.col("path")).alias("tokens"), "blocked")
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_filter.judge_urls(pages, rules, url_filter.mine_rules(labelled))
+
+
+def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, one row for each item."""
+    return decontamination.benchmark_leaks(read_table(spark, source_dir, "documents"),
+                                           read_table(spark, source_dir, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier one."""
+    return line_dedup.without_repeated_lines(read_table(spark, source_dir, "documents").select("doc_id", "text"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document occurs earlier in strings of 100 bytes, and a digest of the rest."""
+    return substring_dedup.without_repeated_strings(read_table(spark, source_dir, "documents")).drop("kept")

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cragcast.llm.common import save
+from cragcast.llm.common import reached, save, whole_groups
 from cragcast.llm.components import connected_components
 
 HASH_SEED = 42
@@ -68,54 +68,21 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
              .select("at.key", "at.probe", "fingerprint"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, probes, marks in _whole_cells(batches):
+        def near(mark, pool):
+            return np.bitwise_count((pool ^ mark).view(np.uint64)) <= MAX_DISTANCE
+
+        for cells in whole_groups(batches):
+            keys, probes, marks = (cells[name].to_numpy() for name in ("key", "probe", "fingerprint"))
             first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
             size = np.diff(np.append(first, len(keys)))
             pairs = [link for at, n in zip(first[(size > 1) & ~probes[first]], size[(size > 1) & ~probes[first]])
-                     for link in _connect(marks[at:at + n])]
+                     for link in reached(np.unique(marks[at:at + n]), near)]
             ends = np.array(pairs, np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
 
     return cells.repartition("key").sortWithinPartitions("key", "probe").mapInArrow(compare, "a long, b long")
 
 
-def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Regroup sorted rows so that no key is spread over two results."""
-    held: list[list[np.ndarray]] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        new = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(3)]
-        cut = int(np.searchsorted(new[0], new[0][-1]))
-        if cut:
-            yield tuple(np.concatenate(part) for part in zip(*held, [column[:cut] for column in new]))
-            held = []
-        elif held and held[-1][0][-1] != new[0][0]:
-            yield tuple(np.concatenate(part) for part in zip(*held))
-            held = []
-        held.append([column[cut:] for column in new])
-    if held:
-        yield tuple(np.concatenate(part) for part in zip(*held))
-
-
-def _connect(marks: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Search outward from each fingerprint over those not reached yet.
-
-    Every member leaves the pool once, so a dense group costs little more than
-    its size.
-    """
-    pool = np.unique(marks)
-    while len(pool):
-        queue, pool = [pool[0]], pool[1:]
-        while queue and len(pool):
-            mark = queue.pop()
-            near = np.bitwise_count((pool ^ mark).view(np.uint64)) <= MAX_DISTANCE
-            found, pool = pool[near], pool[~near]
-            queue.extend(found)
-            for other in found:
-                yield int(mark), int(other)
-
-
 def simhash_components(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` for every row.
 
