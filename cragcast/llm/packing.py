@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -20,21 +21,39 @@ END_OF_DOCUMENT = 1
 # A space between two other characters always starts a new token, so texts can be
 # encoded word by word unless white space follows white space.
 SPACE_RUN = re.compile(r"\s\s")
+# Where byte-level vocabularies of this family split a text before merging bytes.
+TOKEN_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """Token bytes by id of a byte-level vocabulary, which spells each byte as one printable character.
+
+    Printable Latin-1 characters stand for themselves; the other bytes follow,
+    in order, from character 256.
+    """
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [byte for byte in range(256) if byte not in shown]
+    spelled = {chr(byte): byte for byte in shown} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
+    return {bytes(map(spelled.__getitem__, token)): number for token, number in vocabulary.items()}
 
 
 class WordEncoder(dict):
-    """Little-endian unsigned 32-bit token ids of a text, remembering those of frequent words."""
+    """Little-endian unsigned 32-bit token ids of texts; remembers those of words that follow a space."""
 
-    def __init__(self, tokenizer_path: str, max_words: int = 300_000):
+    def __init__(self, tokenizer_path: str, max_words: int = 500_000):
+        import tiktoken
         from tokenizers import Tokenizer
 
         super().__init__()
         self.max_words = max_words
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True
+        special = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
+        ranks = byte_ranks({token: i for token, i in self.tokenizer.get_vocab().items() if token not in special})
+        # The same merges as the tokenizer's own, several times as fast.
+        self.coder = tiktoken.Encoding("words", pat_str=TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encode(word)
+        ids = self.encode(" " + word)
         if len(word) <= 48:
             if len(self) >= self.max_words:
                 self.clear()
@@ -42,13 +61,13 @@ class WordEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.coder.encode_ordinary(text)).tobytes()
 
     def ids(self, text: str) -> np.ndarray:
         if SPACE_RUN.search(text):
             return np.frombuffer(self.encode(text), "<u4")
         first, *others = text.split(" ")
-        return np.frombuffer(self[first] + b"".join(map(self.__getitem__, map(" ".__add__, others))), "<u4")
+        return np.frombuffer(self.encode(first) + b"".join(map(self.__getitem__, others)), "<u4")
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, unit: int) -> DataFrame:
