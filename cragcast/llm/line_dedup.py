@@ -25,8 +25,9 @@ def shingles(text: str) -> np.ndarray:
     """64-bit hashes of the runs of ``SHINGLE`` characters that start at each character."""
     letters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
     total = np.zeros(max(len(letters) - SHINGLE + 1, 0), np.uint64)
+    part = np.empty_like(total)
     for i, place in enumerate(PLACES):
-        total += letters[i:i + len(total)] * place
+        total += np.multiply(letters[i:i + len(total)], place, out=part)
     total ^= total >> np.uint64(29)
     total *= np.uint64(0xBF58476D1CE4E5B9)
     return total ^ (total >> np.uint64(32))
@@ -42,8 +43,9 @@ def band_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     hashes = shingles("\n".join([*lines, "\n" * SHINGLE])).astype(np.uint32)
     spans = np.stack([starts[able], ends[able] - SHINGLE], axis=1).ravel()
     keys = np.zeros((len(able), BANDS), np.uint64)
+    permuted = np.empty_like(hashes)
     for i, factor in enumerate(PERMUTATIONS):
-        lowest = np.minimum.reduceat(hashes * factor, spans)[::2]
+        lowest = np.minimum.reduceat(np.multiply(hashes, factor, out=permuted), spans)[::2]
         keys[:, i // BAND_ROWS] = (keys[:, i // BAND_ROWS] ^ lowest) * np.uint64(0x9E3779B97F4A7C15)
     keys ^= keys >> np.uint64(31)
     return able, keys + np.arange(BANDS, dtype=np.uint64)
@@ -66,7 +68,8 @@ def _signed(documents: DataFrame, buckets: int) -> DataFrame:
             _, once = np.unique(marks, return_index=True)
             able, keys = band_keys([flat[i] for i in once])
             keys, owners = keys.ravel(), np.repeat(marks[once][able], BANDS)
-            bucket = (keys >> np.uint64(20)) % np.uint64(buckets)
+            # Half of a key picks the bucket, the other half is told apart there.
+            bucket, keys = keys % np.uint64(1 << 32) % np.uint64(buckets), (keys >> np.uint64(32)).astype(np.uint32)
             order = np.argsort(bucket, kind="stable")
             found, first = np.unique(bucket[order], return_index=True)
             for b, part in zip(found.tolist(), np.split(order, first[1:])):
@@ -83,7 +86,7 @@ def _candidates(signed: DataFrame) -> DataFrame:
     """Sets of different lines that share a band key, as rows ``set``, ``line``; equal sets appear once."""
     def meet(bucket: pa.Table) -> pa.Table:
         keys, lines = (np.frombuffer(b"".join(bucket[name].to_pylist()), kind)
-                       for name, kind in (("keys", np.uint64), ("lines", np.int64)))
+                       for name, kind in (("keys", np.uint32), ("lines", np.int64)))
         order = np.lexsort((lines, keys))
         keys, lines = keys[order], lines[order]
         new = np.append(True, (keys[1:] != keys[:-1]) | (lines[1:] != lines[:-1]))[:len(keys)]
@@ -114,18 +117,25 @@ def _similar(sets: DataFrame, min_similarity: float) -> DataFrame:
         for table in whole_groups(batches):
             names, lines = table["set"].to_numpy(), table["line"].to_numpy()
             texts = table["text"].to_pylist()
+            ends = np.cumsum([len(text) + 1 for text in texts])
+            hashes = shingles("\n".join([*texts, "\n" * SHINGLE]))
             links = []
             for members in np.split(np.arange(len(names)), np.flatnonzero(names[1:] != names[:-1]) + 1):
-                own = [np.unique(shingles(texts[i])) for i in members]
+                own = [_distinct(hashes[ends[i] - len(texts[i]) - 1:ends[i] - SHINGLE]) for i in members]
                 links += [(lines[members[a]], lines[members[b]])
                           for a, b in reached(np.arange(len(own)), _jaccard(own, min_similarity))]
-            ends = np.array(links, np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
+            found = np.array(links, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
     return sets.select("set", "line", "text").repartition("set").sortWithinPartitions("set").mapInArrow(
         verify, "a long, b long")
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])]
+
+
 def _jaccard(own: list[np.ndarray], least: float):
     sizes = np.array([len(part) for part in own])
 
