@@ -100,7 +100,10 @@ def _settle(bucket: pa.Table) -> pa.Table:
     new = new_piece | np.append(True, digest[1:] != digest[:-1])[:len(piece)]
     kinds = np.add.reduceat(new.astype(int), np.flatnonzero(new_piece)) if len(piece) else np.zeros(0, int)
     shared = new & np.repeat(kinds > 1, np.diff(np.append(np.flatnonzero(new_piece), len(piece))))
-    told = ~new | shared
+    first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    # A repeated row sends the same place twice; that is no copy.
+    elsewhere = np.any([column[order] != column[order[first]] for column in (doc, version, start)], axis=0)
+    told = elsewhere | shared
     order = order[told]
     return pa.table({"piece": pa.array(piece[told].view(np.int64), mask=~shared[told]), "doc": doc[order],
                      "version": version[order], "start": start[order], "size": size[order]})
