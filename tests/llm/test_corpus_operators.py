@@ -206,7 +206,9 @@ def test_url_rules(spark):
 
 def test_languages_and_quality_of_held_out_texts(spark, empty):
     rng = random.Random(5)
-    rows = [(i, words(rng, 40, "abcdefg" if i % 2 else "tuvwxyz"), "ab"[i % 2], 0.0, "") for i in range(120)]
+    # Two made-up languages: their words repeat, as those of real ones do.
+    vocabulary = [words(rng, 60, letters).split() for letters in ("efghijklmnop", "lmnopqrstuvw")]
+    rows = [(i, " ".join(rng.choices(vocabulary[i % 2], k=40)), "ab"[i % 2], 0.0, "") for i in range(120)]
     odd = [(200, None, "a", 0.0, ""), (201, "12 !", None, 0.0, ""), (202, "", "a", 0.0, "")]
     table = spark.createDataFrame([*rows, *odd], DOCUMENT)
     found = {r["doc_id"]: r for r in language_id.identify(
