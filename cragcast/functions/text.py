@@ -20,7 +20,7 @@ def sentinel_to_null(col: Column, sentinels=SENTINELS) -> Column:
 
 def normalized(col: Column) -> Column:
     """Lower-cased value without leading or trailing white space."""
-    return F.lower(F.trim(col))
+    return F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
 
 
 def normalized_set(col: Column) -> Column:

@@ -46,9 +46,10 @@ def _workspace(spark, source_dir, ws):
 # --------------------------------------------------------------------------
 
 def expected_steps() -> Column:
-    """Number of steps of the response's axis; null if it cannot be computed."""
+    """Number of steps of the response's axis; null unless it is whole."""
     interval = F.col("interval_s")
-    return F.when(interval > 0, F.floor((F.col("time_end") - F.col("time_start")) / interval)).cast("long")
+    length = F.col("time_end") - F.col("time_start")
+    return F.when((interval > 0) & (F.try_mod(length, interval) == 0), F.floor(length / interval)).cast("long")
 
 
 def usable() -> Column:

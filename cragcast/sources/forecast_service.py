@@ -116,7 +116,7 @@ def fetch_one(transport: Transport, url: str, latitude: float, longitude: float,
         except (ValueError, KeyError, TypeError, IndexError) as err:
             row.update({"status": 200, "error": f"unreadable body: {err}"})
     else:
-        row["error"] = (body or "no response")[:1000]
+        row["error"] = body or "no response"
     return row
 
 

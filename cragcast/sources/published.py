@@ -1,10 +1,10 @@
-"""Tables published all-or-nothing through a pointer file.
+"""Tables published all-or-nothing through numbered manifest files.
 
 A published table group lives in two slots, ``a`` and ``b``.  A new version is
 written in full into the slot that readers are not using, and only then does
-the ``_CURRENT`` pointer flip to it, in one atomic rename.  A job that fails
-half-way leaves the pointer, and so every reader, on the previous complete
-version.  Several tables written into one slot are published together.
+a manifest with the next number appear, in one atomic rename.  Readers follow
+the highest number and manifests are never replaced or deleted, so a job that
+stops anywhere leaves every reader on the previous complete version.  Several tables written into one slot are published together.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cragcast.sources import storage
 
-_POINTER = "_CURRENT"
+_MANIFEST = "_VERSION_"
 _SLOTS = ("a", "b")
 
 
@@ -27,7 +27,9 @@ class PublishedGroup:
         self.root = root.rstrip("/")
 
     def _pointer(self) -> dict | None:
-        text = storage.read_text(self.spark, f"{self.root}/{_POINTER}")
+        versions = [int(name.removeprefix(_MANIFEST)) for name in storage.names(self.spark, self.root)
+                    if name.startswith(_MANIFEST)]
+        text = storage.read_text(self.spark, f"{self.root}/{_MANIFEST}{max(versions)}") if versions else None
         return json.loads(text) if text else None
 
     def current_slot(self) -> str | None:
@@ -72,7 +74,8 @@ class PublishedGroup:
             written[name] = self.spark.read.parquet(path).select(*df.columns)
         if before_publish is not None:
             before_publish(written)
+        version = self.version() + 1
         storage.write_text_atomically(
-            self.spark, f"{self.root}/{_POINTER}",
-            json.dumps({"slot": slot, "version": self.version() + 1, "tables": sorted(tables)}))
+            self.spark, f"{self.root}/{_MANIFEST}{version}",
+            json.dumps({"slot": slot, "version": version, "tables": sorted(tables)}))
         return written

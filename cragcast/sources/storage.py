@@ -48,11 +48,17 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """Names directly under ``folder``; none if it does not exist."""
+    fs, hpath = _fs_and_path(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
-    """Replace the small file at ``path`` with ``text`` in one rename.
+    """Create the small file at ``path`` with ``text`` in one rename.
 
-    The text goes to a fresh sibling file first; readers see either the old or
-    the new content, never a partial one.
+    The text goes to a fresh sibling file first, so readers never see a part of
+    it.  An existing file is never touched: that is an error.
     """
     fs, hpath = _fs_and_path(spark, path)
     jvm = spark.sparkContext._jvm
@@ -62,9 +68,5 @@ def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    # Hadoop's rename does not replace an existing target: drop the old pointer
-    # file (a file this module wrote) just before renaming the new one in.
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    if not fs.rename(tmp, hpath):
+    if fs.exists(hpath) or not fs.rename(tmp, hpath):
         raise IOError(f"could not publish {path}")

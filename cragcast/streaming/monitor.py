@@ -1,10 +1,10 @@
 """Streaming fetch monitor: responses per status and fetch day, as they arrive.
 
-Copies of a response are identical and are stored together, so a watermark on
-``stored_at`` bounds the de-duplication state; the aggregation state is one
-row per (status, day).  The complete result is rewritten after each
-micro-batch, and the checkpoint keeps both states, so a restart never counts
-a response twice.
+Responses may arrive in any order and any time after they were stored, so there
+is no watermark: the state keeps the id of every response counted, and one row
+per (status, day).  The complete result is rewritten after each micro-batch,
+and the checkpoint keeps both states, so a restart never counts a response
+twice.
 """
 
 from __future__ import annotations
@@ -17,14 +17,11 @@ from cragcast.schemas import FORECAST_RESPONSES
 from cragcast.streaming.merges import read_stream, run_until_caught_up
 
 LATE_AFTER_S = 86_400
-# How long after a response's first copy another copy may still arrive.
-DUPLICATE_HORIZON = "2 days"
 
 
 def monitor_counts(stream: DataFrame) -> DataFrame:
     late = (F.unix_micros("stored_at") - F.unix_micros("fetched_at")) > F.lit(LATE_AFTER_S * 1_000_000)
-    unique = (stream.withWatermark("stored_at", DUPLICATE_HORIZON)
-              .dropDuplicatesWithinWatermark(["response_id"]))
+    unique = stream.dropDuplicates(["response_id"])
     return (unique.groupBy("status", utc_day(F.col("fetched_at")).alias("day"))
             .agg(F.count(F.lit(1)).alias("responses"), F.count_if(late).alias("late"),
                  F.sum(F.col("attempts").cast("long")).alias("attempts")))

@@ -77,3 +77,19 @@ def test_failed_publish_leaves_previous_version(spark, tmp_path):
     assert group.read("t").count() == 3 and group.version() == 1
     group.write({"t": spark.range(5)})
     assert group.read("t").count() == 5 and group.version() == 2
+
+
+def test_publish_stopped_before_the_manifest_keeps_every_version_readable(spark, tmp_path, monkeypatch):
+    group = PublishedGroup(spark, str(tmp_path / "wh"))
+    group.write({"t": spark.range(3)})
+
+    def stop(*args):
+        raise KeyboardInterrupt
+    with monkeypatch.context() as patched:
+        patched.setattr("cragcast.sources.storage.write_text_atomically", stop)
+        with pytest.raises(KeyboardInterrupt):
+            group.write({"t": spark.range(10)})
+    again = PublishedGroup(spark, str(tmp_path / "wh"))
+    assert again.read("t").count() == 3 and again.next_slot() != again.current_slot()
+    again.write({"t": spark.range(4)})
+    assert again.read("t").count() == 4

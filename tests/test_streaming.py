@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import shutil
 
@@ -72,6 +73,20 @@ def test_fetch_monitor_counts_each_response_once(spark, tmp_path):
     assert rows[(500, "2026-03-01")]["responses"] == 1
 
 
+def test_fetch_monitor_counts_responses_that_arrive_long_after_newer_ones(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "state")
+    stored = FORECAST_RESPONSES.fieldNames().index("stored_at")
+    first = list(RESPONSE_ROWS[0])
+    later = [*first]
+    later[FORECAST_RESPONSES.fieldNames().index("response_id")] = 987_654
+    later[stored] = first[stored] + datetime.timedelta(days=9)
+    for name, rows in (("a", [tuple(later)]), ("b", [tuple(first)]), ("c", [tuple(first)])):
+        _land(spark, rows, FORECAST_RESPONSES, landing, name)
+        job = FetchMonitor(spark, landing, root)
+        job.run()
+    assert sum(r["responses"] for r in job.counts().collect()) == 2
+
+
 def test_weather_merge_in_batches_rewrites_only_touched_days(spark, tmp_path):
     from cragcast.plans.upserts import merge_weather
     table = str(tmp_path / "weather")
