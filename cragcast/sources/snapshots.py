@@ -16,6 +16,8 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cragcast.session import output_root
 
@@ -32,6 +34,17 @@ def _slug(source_dir: str) -> str:
     return f"{base}_{digest}"
 
 
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` to ``path`` in folders named by copies of the ``partition_by`` columns.
+
+    The columns themselves stay in the files, so an empty text does not come
+    back as null, nor a text of digits as a number.
+    """
+    copies = {f"{name}_part": F.col(name) for name in partition_by or []}
+    writer = (df.withColumns(copies) if copies else df).write.mode("overwrite")
+    (writer.partitionBy(*copies) if copies else writer).parquet(path)
+
+
 class Workspace:
     """Output folders for the jobs over one source folder.
 
@@ -45,8 +58,7 @@ class Workspace:
         self.source_dir = source_dir.rstrip("/")
         self.root = (root or f"{output_root(spark)}/layout{LAYOUT_VERSION}/{_slug(self.source_dir)}").rstrip("/")
         self.run_id = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-        self._written: dict[str, str] = {}
-        self._columns: dict[str, list[str]] = {}
+        self._schemas: dict[str, StructType] = {}
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -56,25 +68,19 @@ class Workspace:
 
     def write_snapshot(self, stage: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Overwrite the stage's snapshot with ``df`` and return it read back."""
-        path = self.snapshot_path(stage)
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        self._written[stage] = path
-        return self.read_snapshot(stage, columns=df.columns)
+        write_parquet(df, self.snapshot_path(stage), partition_by)
+        self._schemas[stage] = df.schema
+        return self.read_snapshot(stage)
 
     def read_snapshot(self, stage: str, columns: list[str] | None = None) -> DataFrame:
-        df = self.spark.read.parquet(self.snapshot_path(stage))
-        return df.select(*columns) if columns else df
+        schema = self._schemas[stage]
+        return self.spark.read.schema(schema).parquet(self.snapshot_path(stage)).select(*(columns or schema.names))
 
     def stage(self, name: str, build, partition_by: list[str] | None = None) -> DataFrame:
         """Return the stage's snapshot, building and writing it on first use."""
-        if name in self._written:
-            return self.read_snapshot(name, columns=self._columns[name])
-        df = build()
-        self._columns[name] = df.columns
-        return self.write_snapshot(name, df, partition_by)
+        if name in self._schemas:
+            return self.read_snapshot(name)
+        return self.write_snapshot(name, build(), partition_by)
 
     def has_stage(self, name: str) -> bool:
-        return name in self._written
+        return name in self._schemas

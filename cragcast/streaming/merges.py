@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cragcast.functions.timecols import utc_day
 from cragcast.plans.catalogue_files import clean_file_routes, newest_objects
@@ -28,6 +29,7 @@ from cragcast.plans.weather import is_good_hour
 from cragcast.schemas import CATALOGUE_FILES, CRAGS, FORECAST_RESPONSES
 from cragcast.sources import catalogue_json as CJ
 from cragcast.sources import storage
+from cragcast.sources.snapshots import write_parquet
 
 COORD = ["latitude", "longitude"]
 
@@ -59,7 +61,7 @@ def write_batch(df: DataFrame, path: str, epoch_id: int, partition_by: list[str]
      .partitionBy(*(partition_by or []), "batch").parquet(path))
 
 
-def read_log(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def read_log(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     if not storage.exists(spark, path):
         return None
     reader = spark.read.schema(schema) if schema else spark.read
@@ -152,16 +154,22 @@ class CatalogueIngest:
         self.max_files = max_files_per_trigger
 
     def _handle(self, batch: DataFrame, epoch_id: int) -> None:
-        parsed = CJ.parse_documents(batch, keep=["file_id", "path", "modified_at"])
-        write_batch(CJ.quarantine(parsed), f"{self.root}/quarantine", epoch_id)
-        write_batch(CJ.crag_rows(parsed, extra=["modified_at"]), f"{self.root}/objects", epoch_id)
+        write_batch(CJ.quarantine(self._parsed(batch)), f"{self.root}/quarantine", epoch_id)
+        write_batch(self._objects(batch), f"{self.root}/objects", epoch_id)
+
+    def _parsed(self, files: DataFrame) -> DataFrame:
+        return CJ.parse_documents(files, keep=["file_id", "path", "modified_at"])
+
+    def _objects(self, files: DataFrame) -> DataFrame:
+        return CJ.crag_rows(self._parsed(files), extra=["modified_at"])
 
     def run(self) -> None:
         stream = read_stream(self.spark, self.source, CATALOGUE_FILES, self.max_files)
         run_until_caught_up(stream, self._handle, f"{self.root}/checkpoint")
 
     def routes(self) -> DataFrame:
-        objects = read_log(self.spark, f"{self.root}/objects")
+        schema = self._objects(self.spark.createDataFrame([], CATALOGUE_FILES)).schema
+        objects = read_log(self.spark, f"{self.root}/objects", schema)
         if objects is None:
             raise FileNotFoundError("no catalogue file has been ingested yet")
         # A file replayed by a restarted stream may sit in two batches: keep one copy.
@@ -172,8 +180,8 @@ class CatalogueIngest:
         """Write the routes table partitioned by country and return it."""
         path = f"{self.root}/routes"
         routes = self.routes()
-        routes.write.mode("overwrite").partitionBy("country").parquet(path)
-        return self.spark.read.parquet(path).select(*routes.columns)
+        write_parquet(routes, path, ["country"])
+        return self.spark.read.schema(routes.schema).parquet(path).select(*routes.columns)
 
 
 # --------------------------------------------------------------------------

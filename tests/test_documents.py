@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime
 import json
 
 import pytest
 
 from cragcast.operators.nested import drop_columns, flatten_structs
-from cragcast.schemas import CRAGS
+from cragcast.plans.catalogue_files import multi_country_catalogue
+from cragcast.schemas import CATALOGUE_FILES, CRAGS
 from cragcast.sources import catalogue_json as CJ
+from cragcast.streaming.merges import CatalogueIngest
 
 
 def test_whole_documents_from_files(spark, tmp_path):
@@ -25,6 +28,42 @@ def test_whole_documents_from_files(spark, tmp_path):
     assert [(r["id"], r["latitude"]) for r in rows] == [(1, 53.1)]
 
 
+def _crag(number, country):
+    return {"id": number, "country": country, "latitude": 53.0, "longitude": "-1.5"}
+
+
+def _files(spark, bodies):
+    at = datetime.datetime(2026, 3, 1)
+    return spark.createDataFrame([(i, f"{i}.json", "Wales", body, at) for i, body in enumerate(bodies)], CATALOGUE_FILES)
+
+
+def test_only_whole_single_objects_are_read_and_odd_elements_stay_alone(spark):
+    # Deliberately odd file bodies, made up for the test.
+    good = json.dumps({"crags": [_crag(1, "Wales")]})
+    bodies = [good + " trailing", good + good, good + "," + good, '[{"crags": []}]', '{"crags": 5}', '{"crags": null}',
+              None, "", '"text"', "{}", json.dumps({"crags": [7, _crag(2, "Wales"), None, "x", [1]]}), f"\n\t{good}\n"]
+    parsed = CJ.parse_documents(_files(spark, bodies))
+    reasons = [r["reason"] for r in parsed.orderBy("file_id").collect()]
+    assert reasons == ["invalid_json"] * 4 + ["crags_not_array"] * 2 + ["invalid_json"] * 3 + ["missing_crags", None, None]
+    rows = [(r["file_id"], r["crag_pos"], r["id"]) for r in CJ.crag_rows(parsed).collect()]
+    assert sorted(rows) == [(10, 0, None), (10, 1, 2), (10, 2, None), (10, 3, None), (10, 4, None), (11, 0, 1)]
+
+
+@pytest.mark.parametrize("bodies, countries", [
+    ([json.dumps({"crags": [_crag(1, ""), _crag(2, None), _crag(3, "Wales")]})], ["", None, "Wales"]),
+    ([json.dumps({"crags": [_crag(1, "007"), _crag(2, "12")]})], ["007", "12"]),
+    (['{"crags": []}'], []),
+    (["cut off"], []),
+])
+def test_countries_keep_their_values_in_batch_and_stream(spark, tmp_path, bodies, countries):
+    table = f"{tmp_path}/catalogue_files.parquet"
+    _files(spark, bodies).coalesce(1).write.parquet(table)
+    job = CatalogueIngest(spark, table, f"{tmp_path}/state")
+    job.run()
+    for routes in (multi_country_catalogue(spark, str(tmp_path)), job.publish()):
+        assert [r["country"] for r in routes.orderBy("crag_id").collect()] == countries
+
+
 def test_json_lines_fail_fast(spark, tmp_path):
     (tmp_path / "ok.jsonl").write_text('{"id": 1, "latitude": 53.0, "longitude": "-1.5"}\n{"id": 2}\n')
     rows = CJ.read_json_lines(spark, str(tmp_path / "ok.jsonl")).collect()
