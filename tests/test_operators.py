@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cragcast.operators.dedupe import latest_per_key
 from cragcast.operators.dense_keys import with_dense_key
-from cragcast.operators.joins import skew_aware_join
+from cragcast.operators.joins import hot_keys, skew_aware_join
 from cragcast.plans.catalogue import flatten
 from cragcast.schemas import SECTORS
 
@@ -42,9 +42,11 @@ def test_skew_aware_join_equals_plain_join(spark):
     big = spark.createDataFrame([(i, 0 if i % 10 else i % 7) for i in range(5000)], "id long, key long")
     small = spark.createDataFrame([(k, f"w{k}-{j}") for k in range(7) for j in range(3)], "key long, w string")
     plain = big.join(small, "key").select("id", "key", "w")
-    salted = skew_aware_join(big, small, ["key"], salt_by=["id"], hot_share=0.01, rows_per_task=500,
-                             min_rows=10).select("id", "key", "w")
+    salted = skew_aware_join(big, small, ["key"], salt_by=["id"], rows_per_task=500).select("id", "key", "w")
     assert sorted(plain.collect()) == sorted(salted.collect())
+    # Splits follow the pairs that a key yields: 4,571 rows of key 0 meet three each.
+    rows = big.where("key = 0").count()
+    assert [tuple(r) for r in hot_keys(big, small, ["key"], 500, 100).collect()] == [(0, -(-rows * 3 // 500))]
 
 
 def test_flatten_keeps_placeholders(spark):
