@@ -32,9 +32,11 @@ def fit_dictionaries(documents: DataFrame, samples: int = 600, sample_chars: int
     """
     keyed = documents.where("lang is not null and length(text) > 0").select(
         "lang", "text", F.xxhash64("text").alias("pick"))
-    order = Window.partitionBy("lang").orderBy("pick")
-    chosen = (keyed.select("lang", "pick").distinct()
-              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= samples).drop("n"))
+    # Most texts may share a language: its parts are thinned first, so few rows meet in one task.
+    chosen = keyed.select("lang", "pick").distinct()
+    for group in (["lang", F.pmod("pick", F.lit(16))], ["lang"]):
+        order = Window.partitionBy(*group).orderBy("pick")
+        chosen = chosen.withColumn("n", F.row_number().over(order)).where(F.col("n") <= samples).drop("n")
     # At most ``samples`` rows per language: small enough to send to every task.
     rows = (keyed.join(F.broadcast(chosen), ["lang", "pick"])
             .groupBy("lang", "pick").agg(F.min(F.substring("text", 1, sample_chars)).alias("part"))
