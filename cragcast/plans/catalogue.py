@@ -140,14 +140,11 @@ def extract_locations(spark: SparkSession, source_dir: str, ws: Workspace | None
 def flatten_routes(spark: SparkSession, source_dir: str, ws: Workspace | None = None) -> DataFrame:
     """One row per route of the current catalogue, placeholders kept.
 
-    A crag is one input row however many routes it has, so unnesting leaves
-    all of a large crag's routes in one task.  The rows are hash-distributed
-    on their full key before the snapshot is written, which spreads such a
-    crag over all tasks (and stays deterministic if a task is retried).
+    The extracted crags are spread by id, and a crag's routes all come from its
+    one row, so unnesting needs no shuffle.
     """
     ws = _workspace(spark, source_dir, ws)
-    return ws.stage("flattened", lambda: flatten(extract_locations(spark, source_dir, ws))
-                    .repartition("crag_id", "sector_pos", "route_pos"))
+    return ws.stage("flattened", lambda: flatten(extract_locations(spark, source_dir, ws)))
 
 
 def clean_routes(spark: SparkSession, source_dir: str, ws: Workspace | None = None) -> DataFrame:

@@ -225,12 +225,14 @@ def published_tables(spark: SparkSession, source_dir: str, ws: Workspace | None
 def fact_preview(spark: SparkSession, source_dir: str, ws: Workspace | None = None) -> DataFrame:
     """The five fact rows with the smallest (route_id, weather_id).
 
-    The fact is not written for this: the join feeds a top-five sort that
-    keeps five rows per task.
+    Every route with weather has at least one fact row, so only the first five
+    of those routes are joined.
     """
     ws = _workspace(spark, source_dir, ws)
-    fact = build_fact(dim_routes(spark, source_dir, ws=ws), dim_hourly_weather(spark, source_dir, ws))
-    return fact.orderBy("route_id", "weather_id").limit(5)
+    weather = dim_hourly_weather(spark, source_dir, ws)
+    first = (keyed(dim_routes(spark, source_dir, ws=ws)).join(keyed(weather).select(*KEY).distinct(), KEY, "left_semi")
+             .orderBy("route_id").limit(5))
+    return build_fact(first, weather).orderBy("route_id", "weather_id").limit(5)
 
 
 def fact_rows_by_key(spark: SparkSession, source_dir: str, ws: Workspace | None = None) -> DataFrame:
