@@ -226,12 +226,16 @@ def clean_forecasts(spark: SparkSession, source_dir: str, ws: Workspace | None =
 
 def forecast_page(spark: SparkSession, source_dir: str, after: int = 0, size: int = 50,
                   ws: Workspace | None = None) -> DataFrame:
-    """Cleaned weather of the planned coordinates with ``after < seq <= after + size``."""
+    """Cleaned weather of the planned coordinates with ``after < seq <= after + size``.
+
+    Only the page's own responses are ranked and unpacked.
+    """
     ws = _workspace(spark, source_dir, ws)
     page = fetch_plan(spark, source_dir, ws).filter(
         (F.col("seq") > after) & (F.col("seq") <= after + size)).select(*COORD, "seq")
-    weather = clean_forecasts(spark, source_dir, ws)
-    return (weather.join(F.broadcast(page), COORD)   # a page holds at most ``size`` rows
+    page = F.broadcast(page)   # at most ``size`` rows
+    weather = rename_measures(hours(responses_table(spark, source_dir), page))
+    return (weather.join(page, COORD)
             .select("seq", *COORD, "date", "temperature_c", "relative_humidity_percentage",
                     "precipitation_percentage"))
 

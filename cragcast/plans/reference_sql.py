@@ -249,16 +249,18 @@ SELECT p.seq, w.latitude, w.longitude, w.date, w.temperature_c, w.relative_humid
 FROM weather w JOIN plan p USING (latitude, longitude)
 WHERE p.seq > 0 AND p.seq <= 50"""
 
-LATEST_FORECAST_UPSERT_SQL = "WITH" + _USABLE + """,
+_ALL_HOURS = _USABLE + """,
 hours AS (
     SELECT latitude, longitude, to_timestamp(time_start + (g.i - 1) * interval_s) AS date,
            CASE WHEN isnan(temperature_2m[g.i]) THEN NULL ELSE temperature_2m[g.i] END AS temperature_c,
            CASE WHEN isnan(relative_humidity_2m[g.i]) THEN NULL ELSE relative_humidity_2m[g.i] END
                AS relative_humidity_percentage,
            CASE WHEN isnan(precipitation[g.i]) THEN NULL ELSE precipitation[g.i] END AS precipitation_percentage,
-           response_id, fetched_at
+           response_id, fetched_at, stored_at
     FROM usable, unnest(range(1, len(temperature_2m) + 1)) AS g(i)
-)
+)"""
+
+LATEST_FORECAST_UPSERT_SQL = "WITH" + _ALL_HOURS + """
 SELECT latitude, longitude, date, temperature_c, relative_humidity_percentage, precipitation_percentage,
        response_id
 FROM hours
@@ -474,6 +476,100 @@ SELECT request_id, day, CAST(rank AS INTEGER) AS rank, crag_id, good_hours, matc
 FROM ranked WHERE rank <= k"""
 
 
+# ---------------------------------------------------------------- outlooks
+
+GOOD_WEATHER_WINDOWS_SQL = "WITH" + _HOURLY + """,
+marked AS (
+    SELECT *, coalesce(temperature_c BETWEEN 5 AND 25 AND relative_humidity_percentage <= 80
+                       AND precipitation_percentage <= 0, false) AS good,
+           row_number() OVER (PARTITION BY latitude, longitude ORDER BY date) AS pos
+    FROM weather
+),
+breaks AS (   -- the last row before each row after which no window goes on
+    SELECT m.*, max(CASE WHEN NOT good OR later > INTERVAL 1 HOUR THEN pos END)
+                OVER (PARTITION BY latitude, longitude ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                AS broken
+    FROM (SELECT *, lead(date) OVER (PARTITION BY latitude, longitude ORDER BY pos) - date AS later FROM marked) m
+),
+windows AS (
+    SELECT latitude, longitude, min(date) AS start_at, max(date) + INTERVAL 1 HOUR AS end_at,
+           CAST(count(*) AS INTEGER) AS hours, min(temperature_c) AS min_temp_c, max(temperature_c) AS max_temp_c
+    FROM breaks WHERE good GROUP BY latitude, longitude, broken
+)
+SELECT c.crag_id, start_at, end_at, hours, min_temp_c, max_temp_c
+FROM windows JOIN (SELECT DISTINCT crag_id, latitude, longitude FROM cleaned) c USING (latitude, longitude)"""
+
+GRADE_BAND_OUTLOOK_SQL = "WITH" + _GOOD_HOURS + f""",
+banded AS (
+    SELECT b.band, {_key('latitude')} AS lat_key, {_key('longitude')} AS lon_key
+    FROM cleaned c LEFT JOIN grade_bands b ON b.grade = coalesce(c.safety_grade, c.difficulty_grade)
+    WHERE route_pos IS NOT NULL
+)
+SELECT band, day, count(*) AS routes, count(*) FILTER (WHERE good_hours > 0) AS routes_with_good_hours,
+       sum(good_hours) AS good_hours
+FROM banded JOIN good_hours USING (lat_key, lon_key) GROUP BY band, day"""
+
+FORECAST_DRIFT_BY_LEAD_SQL = "WITH" + _ALL_HOURS + """,
+final AS (
+    SELECT * FROM hours
+    QUALIFY row_number() OVER (PARTITION BY latitude, longitude, date
+                               ORDER BY fetched_at DESC, response_id DESC) = 1
+),
+pairs AS (
+    SELECT (epoch_us(date) - epoch_us(h.fetched_at)) // 86400000000 AS lead_days,
+           CAST(f.temperature_c AS DOUBLE) - h.temperature_c AS change,
+           (f.precipitation_percentage > 0) <> (h.precipitation_percentage > 0) AS rain
+    FROM hours h JOIN final f USING (latitude, longitude, date)
+    WHERE h.response_id <> f.response_id AND h.fetched_at <= date
+)
+SELECT CAST(lead_days AS INTEGER) AS lead_days, count(*) AS forecasts, avg(change) AS mean_change_c,
+       avg(abs(change)) AS mean_abs_change_c, count(rain) AS rain_compared,
+       count(*) FILTER (WHERE rain) AS rain_changed
+FROM pairs GROUP BY 1"""
+
+STALE_FORECAST_REPORT_SQL = "WITH" + _PLAN + "," + _USABLE + """,
+latest AS (
+    SELECT latitude, longitude, max(fetched_at) AS last_usable_at FROM usable
+    WHERE fetched_at <= TIMESTAMPTZ '2026-03-14 01:00:00+00' GROUP BY latitude, longitude
+)
+SELECT latitude, longitude, seq, last_usable_at,
+       CAST(row_number() OVER (ORDER BY last_usable_at, seq) AS INTEGER) AS priority
+FROM plan JOIN latest USING (latitude, longitude)
+WHERE last_usable_at < TIMESTAMPTZ '2026-03-13 01:00:00+00'"""
+
+TRIP_WEATHER_ALERTS_SQL = "WITH" + _MATCHES + "," + _ALL_HOURS + """,
+asked AS (
+    SELECT t.*, h.latitude, h.longitude, h.date, h.fetched_at, h.response_id, h.stored_at <= t.created_at AS known,
+           (t.temp_min_c IS NULL OR coalesce(h.temperature_c >= t.temp_min_c, false))
+           AND (t.temp_max_c IS NULL OR coalesce(h.temperature_c <= t.temp_max_c, false))
+           AND (t.humidity_max_pct IS NULL
+                OR coalesce(h.relative_humidity_percentage <= t.humidity_max_pct, false))
+           AND (t.precipitation_max_mm IS NULL
+                OR coalesce(h.precipitation_percentage <= t.precipitation_max_mm, false)) AS fits
+    FROM trip_requests t JOIN hours h ON h.date >= t.start_at AND h.date < t.end_at
+),
+before AS (
+    SELECT request_id, latitude, longitude, date, fits FROM asked WHERE known
+    QUALIFY row_number() OVER (PARTITION BY request_id, latitude, longitude, date
+                               ORDER BY fetched_at DESC, response_id DESC) = 1
+),
+now AS (
+    SELECT request_id, latitude, longitude, date, fits FROM asked
+    QUALIFY row_number() OVER (PARTITION BY request_id, latitude, longitude, date
+                               ORDER BY fetched_at DESC, response_id DESC) = 1
+),
+compared AS (
+    SELECT request_id, latitude, longitude, CAST(count(*) AS INTEGER) AS known_hours,
+           CAST(count(*) FILTER (WHERE b.fits) AS INTEGER) AS hours_before,
+           CAST(count(*) FILTER (WHERE n.fits) AS INTEGER) AS hours_now
+    FROM before b JOIN now n USING (request_id, latitude, longitude, date) GROUP BY ALL
+)
+SELECT m.request_id, m.crag_id, known_hours, hours_before, hours_now
+FROM matches m JOIN (SELECT DISTINCT crag_id, latitude, longitude FROM cleaned) c USING (crag_id)
+JOIN compared x ON x.request_id = m.request_id AND x.latitude = c.latitude AND x.longitude = c.longitude
+WHERE hours_before <> hours_now"""
+
+
 REFERENCE_SQL = {
     "extract_locations": EXTRACT_LOCATIONS_SQL,
     "flatten_routes": FLATTEN_ROUTES_SQL,
@@ -513,4 +609,9 @@ REFERENCE_SQL = {
     "routes_by_preference": ROUTES_BY_PREFERENCE_SQL,
     "routes_in_good_weather": ROUTES_IN_GOOD_WEATHER_SQL,
     "trip_recommendations": TRIP_RECOMMENDATIONS_SQL,
+    "good_weather_windows": GOOD_WEATHER_WINDOWS_SQL,
+    "grade_band_outlook": GRADE_BAND_OUTLOOK_SQL,
+    "forecast_drift_by_lead": FORECAST_DRIFT_BY_LEAD_SQL,
+    "stale_forecast_report": STALE_FORECAST_REPORT_SQL,
+    "trip_weather_alerts": TRIP_WEATHER_ALERTS_SQL,
 }

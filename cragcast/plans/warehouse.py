@@ -10,6 +10,8 @@ their keys are checked, and only then are they published together.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -181,6 +183,26 @@ def fact_hourly_route_weather(spark: SparkSession, source_dir: str, ws: Workspac
                                                    dim_hourly_weather(spark, source_dir, ws)))
 
 
+def fact_by_forecast_day(spark: SparkSession, source_dir: str, ws: Workspace | None = None) -> DataFrame:
+    """The fact table in one folder per UTC forecast day, replacing the previous one.
+
+    Rows are gathered by day before the write, and large days split again, so
+    a day has few files of even size.
+    """
+    ws = _workspace(spark, source_dir, ws)
+    fact = build_fact(dim_routes(spark, source_dir, ws=ws), dim_hourly_weather(spark, source_dir, ws))
+    by_day = fact.withColumn("forecast_day", F.to_date("date")).hint("rebalance", F.col("forecast_day"))
+    group = PublishedGroup(spark, ws.path("tables", "fact_by_forecast_day"))
+    return group.write({FACT_TABLE: by_day}, partition_by={FACT_TABLE: ["forecast_day"]})[FACT_TABLE]
+
+
+def fact_in_window(by_day: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Fact rows with ``start <= date < end`` (UTC wall-clock times), reading only the days in between."""
+    return by_day.filter(F.col("forecast_day").between(F.lit(start.date()), F.lit(end.date()))
+                         & (F.col("date") >= F.lit(start.isoformat()).cast("timestamp_ntz"))
+                         & (F.col("date") < F.lit(end.isoformat()).cast("timestamp_ntz")))
+
+
 def load_star_schema(spark: SparkSession, source_dir: str, ws: Workspace | None = None) -> DataFrame:
     """Build the three tables, check their keys and publish them together.
 

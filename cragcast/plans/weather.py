@@ -9,6 +9,8 @@ route-by-hour fact table.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,8 +49,24 @@ def is_good_hour(temp: Column | None = None, humidity: Column | None = None,
     return F.coalesce(good, F.lit(False))
 
 
-def good_hours_per_key(weather: DataFrame) -> DataFrame:
-    """Hours and good hours per rounded key and UTC day.
+@dataclass(frozen=True)
+class WeatherBounds:
+    """What counts as good weather; every bound is included."""
+
+    temp_min_c: float = GOOD_TEMP_MIN_C
+    temp_max_c: float = GOOD_TEMP_MAX_C
+    humidity_max: float = GOOD_HUMIDITY_MAX
+    precipitation_max: float = GOOD_PRECIPITATION_MAX
+
+    def fit(self) -> Column:
+        """Whether a row lies within the bounds; a null measure does not."""
+        return F.coalesce(F.col("temperature_c").between(self.temp_min_c, self.temp_max_c)
+                          & (F.col("relative_humidity_percentage") <= self.humidity_max)
+                          & (F.col("precipitation_percentage") <= self.precipitation_max), F.lit(False))
+
+
+def good_hours_per_key(weather: DataFrame, good: Column | None = None) -> DataFrame:
+    """Hours and good hours (``good``, or ``is_good_hour``) per rounded key and UTC day.
 
     Two coordinates sharing a key count an instant once: rows first collapse
     to one per (key, instant), good if any row there is good.
@@ -56,7 +74,7 @@ def good_hours_per_key(weather: DataFrame) -> DataFrame:
     per_instant = (weather
                    .select(key_of(F.col("latitude")).alias("lat_key"),
                            key_of(F.col("longitude")).alias("lon_key"),
-                           "date", is_good_hour().alias("good"))
+                           "date", (is_good_hour() if good is None else good).alias("good"))
                    .groupBy(*KEY, "date").agg(F.max("good").alias("good")))
     return (per_instant.groupBy(*KEY, utc_day(F.col("date")).alias("day"))
             .agg(F.count(F.lit(1)).cast("int").alias("hours"),
@@ -96,10 +114,11 @@ def good_hours_by_coordinate_day(spark: SparkSession, source_dir: str,
 
 
 def best_locations_by_day(spark: SparkSession, source_dir: str, k: int = DEFAULT_TOP_K,
-                          ws: Workspace | None = None) -> DataFrame:
-    """The ``k`` best crags of each day by hours of good climbing weather."""
+                          ws: Workspace | None = None, bounds: WeatherBounds | None = None) -> DataFrame:
+    """The ``k`` best crags of each day by hours of good climbing weather, or of weather within ``bounds``."""
     ws = _workspace(spark, source_dir, ws)
-    good = good_hours_by_coordinate_day(spark, source_dir, ws)
+    good = (good_hours_by_coordinate_day(spark, source_dir, ws) if bounds is None
+            else good_hours_per_key(clean_forecasts(spark, source_dir, ws), bounds.fit()))
     crags = crags_with_keys(clean_routes(spark, source_dir, ws))
     return rank_best(crags, good, k)
 

@@ -91,12 +91,18 @@ VALUE_DOMAINS = T.StructType([
     T.StructField("position", T.IntegerType()),
 ])
 
+GRADE_BANDS = T.StructType([
+    T.StructField("grade", T.StringType()),
+    T.StructField("band", T.StringType()),
+])
+
 TABLE_SCHEMAS = {
     "crags": CRAGS,
     "catalogue_files": CATALOGUE_FILES,
     "forecast_responses": FORECAST_RESPONSES,
     "trip_requests": TRIP_REQUESTS,
     "value_domains": VALUE_DOMAINS,
+    "grade_bands": GRADE_BANDS,
 }
 
 # Columns of the cleaned route table, keys first.

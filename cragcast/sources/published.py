@@ -66,12 +66,13 @@ class PublishedGroup:
         written: dict[str, DataFrame] = {}
         for name, table in tables.items():
             df = table(dict(written)) if callable(table) else table
-            writer = df.write.mode("overwrite")
+            # A rewritten slot keeps no partition of the version before.
+            writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
             if partition_by.get(name):
                 writer = writer.partitionBy(*partition_by[name])
             path = f"{self.root}/{slot}/{name}"
             writer.parquet(path)
-            written[name] = self.spark.read.parquet(path).select(*df.columns)
+            written[name] = self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
         if before_publish is not None:
             before_publish(written)
         version = self.version() + 1

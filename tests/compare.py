@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["crags", "catalogue_files", "forecast_responses", "trip_requests", "value_domains"]
+TABLES = ["crags", "catalogue_files", "forecast_responses", "trip_requests", "value_domains", "grade_bands"]
 
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
