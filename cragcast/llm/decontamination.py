@@ -2,8 +2,10 @@
 
 Benchmark items become TF-IDF vectors with word frequencies of the whole corpus.
 A randomised SVD gives the directions that span them.  Windows of every document
-are projected on these and compared by cosine; what comes close is verified word
-by word, so that paraphrases count and chance resemblance does not.
+are projected on these and compared by cosine.  Paraphrases whose new words
+outweigh the old ones point elsewhere, so stretches that share enough of an
+item's rarest words are taken as well.  Both are verified word by word, so that
+paraphrases count and chance resemblance does not.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -130,22 +132,84 @@ def _latent_passages(items: list[Item], rows: DataFrame, weights: np.ndarray,
         rank *= 2
 
 
-def common_subsequence(left: np.ndarray, right: np.ndarray) -> int:
-    """Length of the longest common subsequence, one machine addition per word of ``right``."""
+@dataclass(frozen=True)
+class RareWords:
+    """The rarest words of all items, sorted by hash, with their items; per item how many must meet, and how near."""
+    hashes: np.ndarray
+    owner: np.ndarray
+    need: np.ndarray
+    reach: np.ndarray
+    listed: np.ndarray
+
+
+def _rare_words(items: list[Item], weights: np.ndarray, least: float) -> RareWords:
+    """Words of which any text that holds the share ``least`` of an item has at least ``need``.
+
+    Such a text lacks at most n - t of an item's n words, so it has ``need`` of
+    any n - t + ``need``; the rarest ones seldom meet by chance.
+    """
+    hashes, need = [], []
+    for item in items:
+        count = len(item.words)
+        lacking = count - int(np.ceil(least * count - 1e-9))
+        need.append(min(max(2, count // 12), count - lacking))
+        rarest = np.argsort(-weights[_features(item.words)], kind="stable")[:lacking + need[-1]]
+        hashes.append(np.unique(item.words[rarest]))
+    owner = np.repeat(np.arange(len(items)), [len(part) for part in hashes])
+    hashes = np.concatenate(hashes)
+    order, listed = np.argsort(hashes, kind="stable"), np.zeros(FEATURES, bool)
+    listed[_features(hashes)] = True
+    return RareWords(hashes[order], owner[order], np.array(need), np.array([2 * len(item.words) for item in items]),
+                     listed)
+
+
+def _sharing(words, rare: RareWords) -> Iterator[tuple[int, int, int, int]]:
+    """Stretches with enough rare words of an item: a word inside, first word, end, item.
+
+    Each covers all stretches of twice the item's length around the words that met.
+    """
+    at = np.flatnonzero(rare.listed[_features(words.hashes)])
+    low, high = (np.searchsorted(rare.hashes, words.hashes[at], side) for side in ("left", "right"))
+    times = high - low
+    entry = np.arange(times.sum()) + np.repeat(low - np.cumsum(times) + times, times)
+    at, item = np.repeat(at, times), rare.owner[entry]
+    order = np.argsort(item, kind="stable")
+    at, item = at[order], item[order]
+    last = np.arange(len(at)) + rare.need[item] - 1
+    begin = np.flatnonzero(last < len(at))
+    last = last[begin]
+    met = ((item[last] == item[begin]) & (words.text[at[last]] == words.text[at[begin]])
+           & (at[last] - at[begin] < rare.reach[item[begin]]))
+    first, last, item = at[begin[met]], at[last[met]], item[begin[met]]
+    reach = rare.reach[item]
+    yield from zip(first.tolist(), (last - reach + 1).tolist(), (first + reach).tolist(), item.tolist())
+
+
+def word_places(words: np.ndarray) -> dict[int, int]:
+    """The places of every word, as bits."""
     places: dict[int, int] = {}
-    for i, word in enumerate(left.tolist()):
+    for i, word in enumerate(words.tolist()):
         places[word] = places.get(word, 0) | 1 << i
-    full = (1 << len(left)) - 1
-    row = full
-    for word in right.tolist():
-        if word in places:
-            match = row & places[word]
-            row = (row + match | row - match) & full
-    return len(left) - row.bit_count()
+    return places
+
+
+def common_subsequence(places: dict[int, int], count: int, right: np.ndarray, least: int = 0) -> int:
+    """Length of the longest common subsequence of ``right`` and the ``count`` words at ``places``.
+
+    Takes one machine addition per shared word; 0 if there are fewer than ``least`` of these.
+    """
+    shared = [places[word] for word in right.tolist() if word in places]
+    if len(shared) < least:
+        return 0
+    row = full = (1 << count) - 1
+    for bits in shared:
+        match = row & bits
+        row = (row + match | row - match) & full
+    return count - row.bit_count()
 
 
 def _holds(words: np.ndarray, phrase: np.ndarray) -> bool:
-    starts = np.flatnonzero(words[:len(words) - len(phrase) + 1] == phrase[0])
+    starts = np.flatnonzero(words[:max(len(words) - len(phrase) + 1, 0)] == phrase[0])
     return any((words[i:i + len(phrase)] == phrase).all() for i in starts)
 
 
@@ -157,7 +221,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, min_cosine: floa
     A document holds an item if their longest common subsequence covers
     ``min_same`` of the item's words within a stretch of the document, or
     ``min_same_with_answer`` of them if the item's last sentence is there word
-    for word.  Items are searched in blocks of ``block_items``, each against all
+    for word.  No such stretch of up to twice the item's length is missed.  Items are searched in blocks of ``block_items``, each against all
     documents.  Items of fewer than ``min_words`` words cannot be told from
     ordinary text and match nothing; so do null and empty texts.
     """
@@ -178,20 +242,30 @@ def _searched(documents: DataFrame, items: list[Item], block: list[dict], weight
     place = np.full(FEATURES, -1, np.int32)
     place[known] = np.arange(len(known))
     rare = (weights ** 2).astype(np.float32)
+    least = min(min_same, min_same_with_answer)
+    shared = _rare_words(items, weights, least)
+
+    def projected(words) -> Iterator[tuple[int, int, int, int]]:
+        for start, width, passage in _candidates(words, rare, place, weighted, latent, min_cosine):
+            item = int(owner[passage])
+            size = len(items[item].words)
+            yield start, start - size, start + width + size, item
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = [word_places(item.words) for item in items]
         for batch in small_batches(batches, "text"):
             words = words_of(batch.column("text"))
             best: dict[tuple[int, int], tuple[float, bool]] = {}
-            for start, width, passage in _candidates(words, rare, place, weighted, latent, min_cosine):
-                item = int(owner[passage])
-                text, wanted = int(words.text[start]), items[item]
+            for inside, first, end, item in chain(projected(words), _sharing(words, shared)):
+                text, wanted = int(words.text[inside]), items[item]
                 if best.get((text, item), (0.0,))[0] >= 1:
                     continue
                 own = words.of(text)
-                near = words.hashes[max(own.start, start - len(wanted.words)):
-                                    min(own.stop, start + width + len(wanted.words))]
-                same = common_subsequence(wanted.words, near) / len(wanted.words)
+                near = words.hashes[max(own.start, first):min(own.stop, end)]
+                count = len(wanted.words)
+                same = common_subsequence(places[item], count, near, int(least * count)) / count
+                if same < least:
+                    continue
                 answered = _holds(near, wanted.answer)
                 if same >= (min_same_with_answer if answered else min_same):
                     best[text, item] = max(best.get((text, item), (0.0, False)), (same, answered))

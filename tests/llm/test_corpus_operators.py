@@ -188,6 +188,25 @@ def test_benchmark_leaks(spark, empty):
     assert decontamination.benchmark_leaks(documents, benchmark.limit(0)).count() == 0
 
 
+def test_paraphrases_with_new_rare_words_are_leaks(spark):
+    # Made-up items; two words in five are replaced, the last sentence stays.
+    rng = random.Random(3)
+    common = words(rng, 40).split()
+    items, texts = [], [" ".join(rng.choices(common, k=80)) for _ in range(100)]
+    for _ in range(30):
+        body, answer = [*rng.choices(common, k=18), *words(rng, 17).split()], words(rng, 5)
+        rng.shuffle(body)
+        items.append(" ".join(body) + ". " + answer)
+        for i in rng.sample(range(35), 16):
+            body[i] = words(rng, 1, "qrstuvwxyz") + "zz"
+        texts.append(" ".join([*rng.choices(common, k=50), *body, answer, *rng.choices(common, k=50)]))
+    items.append(words(rng, 32, "qrstuvwxyz"))
+    texts.append(" ".join(items[-1].split()[:20]))  # ends within the item's only sentence
+    found = decontamination.benchmark_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                            spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(100 + i, i) for i in range(30)}
+
+
 def test_url_rules(spark):
     urls = ["http://a.EXAMPLE.com/de/1?x=/y", "https://example.net/en/", "net/x", None, "ftp://x.net", "http://b.org/fr/"]
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
