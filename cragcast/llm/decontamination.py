@@ -94,12 +94,12 @@ class Item:
     answer: np.ndarray
 
 
-def _items(rows: list[dict], min_words: int) -> list[Item]:
+def _items(rows: list[dict]) -> list[Item]:
     """Words of each item; its last sentence is the answer."""
     found = []
     for row in rows:
         words = words_of(pa.array([row["text"]])).hashes
-        if len(words) >= min_words:
+        if len(words):
             sentences = (words_of(pa.array([part])).hashes for part in re.split(r"[.!?]\s", row["text"]))
             found.append(Item(row["item_id"], words, [part for part in sentences if len(part)][-1]))
     return found
@@ -142,31 +142,33 @@ class RareWords:
     listed: np.ndarray
 
 
-def _rare_words(items: list[Item], weights: np.ndarray, least: float) -> RareWords:
+def _rare_words(items: list[Item], weights: np.ndarray, least: float, min_words: int) -> RareWords:
     """Words of which any text that holds the share ``least`` of an item has at least ``need``.
 
     Such a text lacks at most n - t of an item's n words, so it has ``need`` of
-    any n - t + ``need``; the rarest ones seldom meet by chance.
+    any n - t + ``need``; the rarest ones seldom meet by chance.  Items of fewer
+    than ``min_words`` words need all of theirs side by side.
     """
-    hashes, need = [], []
+    hashes, need, reach = [], [], []
     for item in items:
         count = len(item.words)
-        lacking = count - int(np.ceil(least * count - 1e-9))
-        need.append(min(max(2, count // 12), count - lacking))
+        short = count < min_words
+        lacking = 0 if short else count - int(np.ceil(least * count - 1e-9))
+        need.append(count if short else min(max(2, count // 12), count - lacking))
+        reach.append(count if short else 2 * count)
         rarest = np.argsort(-weights[_features(item.words)], kind="stable")[:lacking + need[-1]]
         hashes.append(np.unique(item.words[rarest]))
     owner = np.repeat(np.arange(len(items)), [len(part) for part in hashes])
     hashes = np.concatenate(hashes)
     order, listed = np.argsort(hashes, kind="stable"), np.zeros(FEATURES, bool)
     listed[_features(hashes)] = True
-    return RareWords(hashes[order], owner[order], np.array(need), np.array([2 * len(item.words) for item in items]),
-                     listed)
+    return RareWords(hashes[order], owner[order], np.array(need), np.array(reach), listed)
 
 
 def _sharing(words, rare: RareWords) -> Iterator[tuple[int, int, int, int]]:
     """Stretches with enough rare words of an item: a word inside, first word, end, item.
 
-    Each covers all stretches of twice the item's length around the words that met.
+    Each covers all stretches of the item's reach around the words that met.
     """
     at = np.flatnonzero(rare.listed[_features(words.hashes)])
     low, high = (np.searchsorted(rare.hashes, words.hashes[at], side) for side in ("left", "right"))
@@ -222,28 +224,29 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, min_cosine: floa
     ``min_same`` of the item's words within a stretch of the document, or
     ``min_same_with_answer`` of them if the item's last sentence is there word
     for word.  No such stretch of up to twice the item's length is missed.  Items are searched in blocks of ``block_items``, each against all
-    documents.  Items of fewer than ``min_words`` words cannot be told from
-    ordinary text and match nothing; so do null and empty texts.
+    documents.  Items of fewer than ``min_words`` words match only as whole
+    phrases, word for word.  Null texts and texts without words match nothing.
     """
     weights = inverse_frequencies(documents)
     questions = benchmark.select("item_id", "text").where("text is not null")
     rows, found = questions.toLocalIterator(), None
     while block := [row.asDict() for row in islice(rows, block_items)]:
-        if items := _items(block, min_words):
-            part = _searched(documents, items, block, weights, min_cosine, min_same, min_same_with_answer)
+        if items := _items(block):
+            part = _searched(documents, items, block, weights, min_cosine, min_same, min_same_with_answer,
+                             min_words)
             found = found.union(part) if found else part
     return found if found else documents.sparkSession.createDataFrame([], LEAK)
 
 
 def _searched(documents: DataFrame, items: list[Item], block: list[dict], weights: np.ndarray, min_cosine: float,
-              min_same: float, min_same_with_answer: float) -> DataFrame:
+              min_same: float, min_same_with_answer: float, min_words: int) -> DataFrame:
     rows = documents.sparkSession.createDataFrame(block, "item_id long, text string")
     known, weighted, latent, owner = _latent_passages(items, rows, weights)
     place = np.full(FEATURES, -1, np.int32)
     place[known] = np.arange(len(known))
     rare = (weights ** 2).astype(np.float32)
     least = min(min_same, min_same_with_answer)
-    shared = _rare_words(items, weights, least)
+    shared = _rare_words(items, weights, least, min_words)
 
     def projected(words) -> Iterator[tuple[int, int, int, int]]:
         for start, width, passage in _candidates(words, rare, place, weighted, latent, min_cosine):
@@ -263,6 +266,10 @@ def _searched(documents: DataFrame, items: list[Item], block: list[dict], weight
                 own = words.of(text)
                 near = words.hashes[max(own.start, first):min(own.stop, end)]
                 count = len(wanted.words)
+                if count < min_words:
+                    if _holds(near, wanted.words):
+                        best[text, item] = 1.0, True
+                    continue
                 same = common_subsequence(places[item], count, near, int(least * count)) / count
                 if same < least:
                     continue

@@ -207,6 +207,16 @@ def test_paraphrases_with_new_rare_words_are_leaks(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(100 + i, i) for i in range(30)}
 
 
+def test_short_items_leak_as_whole_phrases(spark):
+    # Made-up questions of a few words.
+    texts = ["x y Who wrote it? z", "who it wrote", "wrote it who wrote", "it", "so la la land", "la land la"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(0, "Who wrote it?"), (1, "la la land"), (2, "?!"), (3, "z")],
+                                  "item_id long, text string")
+    found = decontamination.benchmark_leaks(documents, items).collect()
+    assert {tuple(r) for r in found} == {(0, 0, 1.0, True), (0, 3, 1.0, True), (4, 1, 1.0, True)}
+
+
 def test_url_rules(spark):
     urls = ["http://a.EXAMPLE.com/de/1?x=/y", "https://example.net/en/", "net/x", None, "ftp://x.net", "http://b.org/fr/"]
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
