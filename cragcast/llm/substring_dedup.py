@@ -4,8 +4,9 @@ The start positions of all strings of ``length`` bytes are dealt into suffix
 buckets by content: a string belongs to the bucket of its 32-byte piece with the
 smallest hash, so equal strings meet in one bucket whatever surrounds them.  A
 document sends each bucket one stretch of text that holds all its strings there.
-Equal stretches are settled by digest; different ones of a bucket are sorted as
-suffixes, one bucket at a time.
+Equal stretches are settled by digest; different ones that share their piece are
+sorted as suffixes, in groups of bounded size.  Where a piece needs several groups,
+the earliest start of each string is found over all of them by digest.
 """
 
 from __future__ import annotations
@@ -109,8 +110,26 @@ def _settle(bucket: pa.Table) -> pa.Table:
                      "version": version[order], "start": start[order], "size": size[order]})
 
 
+def grouped(stretch: DataFrame, length: int, group_bytes: int) -> DataFrame:
+    """Add the ``group`` that a stretch is sorted in, and whether its piece is ``split`` over several.
+
+    Groups hold about ``group_bytes`` of text at most; a document's stretches of a piece stay together.
+    """
+    # At most one row per ``group_bytes`` of text.
+    crowded = F.broadcast(stretch.groupBy("piece").agg(F.sum(F.col("size") + (length - 1)).alias("bytes"))
+                          .where(F.col("bytes") > group_bytes)
+                          .select("piece", F.ceil(F.col("bytes") * 2 / group_bytes).alias("groups")))
+    part = F.pmod(F.xxhash64("doc", "version"), "groups")
+    return (stretch.join(crowded, "piece", "left").withColumn("split", F.col("groups").isNotNull())
+            .withColumn("group", F.when(F.col("split"), F.xxhash64("piece", part)).otherwise(F.col("piece")))
+            .drop("groups"))
+
+
 def _sorted_apart(stretch: DataFrame, length: int) -> DataFrame:
-    """Strings of different stretches of a bucket that equal an earlier one there."""
+    """Strings of different stretches of a group that equal an earlier one there.
+
+    Where the piece is split, also the first of each string, with its digest in ``string``.
+    """
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
             sizes, doc, version, start = (table[name].to_numpy() for name in ("size", "doc", "version", "start"))
@@ -128,12 +147,16 @@ def _sorted_apart(stretch: DataFrame, length: int) -> DataFrame:
             place = start[owner] + order - offsets[owner]
             age[np.lexsort((place, version[owner], doc[owner]))] = np.arange(len(order))
             oldest = np.minimum.reduceat(age, np.flatnonzero(new))[np.cumsum(new) - 1]
-            late = np.flatnonzero(age > oldest)
-            yield pa.RecordBatch.from_arrays([pa.array(doc[owner[late]]), pa.array(version[owner[late]]),
-                                              pa.array(place[late].astype(np.int32))], ["doc", "version", "start"])
+            split = table["split"].to_numpy()[owner]
+            told = np.flatnonzero((age > oldest) | split)
+            string = [xxhash.xxh3_128_digest(data[at:at + length]) if first else None
+                      for at, first in zip(order[told].tolist(), (age == oldest)[told].tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc[owner[told]]), pa.array(version[owner[told]]), pa.array(place[told].astype(np.int32)),
+                 pa.array(string, pa.binary())], ["doc", "version", "start", "string"])
 
-    return stretch.repartition("piece").sortWithinPartitions("piece").mapInArrow(
-        sort, "doc long, version int, start int")
+    return stretch.repartition("group").sortWithinPartitions("group").mapInArrow(
+        sort, "doc long, version int, start int, string binary")
 
 
 def _differ(strings: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -143,7 +166,8 @@ def _differ(strings: np.ndarray, order: np.ndarray) -> np.ndarray:
     return np.concatenate([np.zeros(0, bool), *parts])
 
 
-def without_repeated_strings(documents: DataFrame, length: int = 100, buckets_per_partition: int = 4) -> DataFrame:
+def without_repeated_strings(documents: DataFrame, length: int = 100, buckets_per_partition: int = 4,
+                             group_bytes: int = 1 << 20) -> DataFrame:
     """Remove every byte that a string of ``length`` bytes covers which also starts earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or in the same one
@@ -152,7 +176,7 @@ def without_repeated_strings(documents: DataFrame, length: int = 100, buckets_pe
     removed runs), ``kept`` (the remaining bytes) and ``kept_sha256``.  A null
     text is empty.  A repeated row counts as the same document, not as a copy;
     different texts under one id follow each other in a fixed order; null ids
-    come last.
+    come last.  About ``group_bytes`` of text are sorted at a time.
     """
     if length < PERIOD:
         raise ValueError(f"length must be at least {PERIOD}")
@@ -163,17 +187,22 @@ def without_repeated_strings(documents: DataFrame, length: int = 100, buckets_pe
     settled = save(_dealt(keyed, length, buckets)
                    .groupBy("bucket").applyInArrow(_settle, "piece long, doc long, version int, start int, size int")
                    .distinct())
-    unclear = settled.where("piece is not null").groupBy("doc", "version").agg(
-        F.collect_list(F.struct("piece", "start", "size")).alias("parts"))
+    unclear = grouped(settled.where("piece is not null"), length, group_bytes).groupBy("doc", "version").agg(
+        F.collect_list(F.struct("group", "split", "start", "size")).alias("parts"))
     spans = (keyed.select("doc", "version", "text").join(unclear, ["doc", "version"])
              .dropDuplicates(["doc", "version"]).withColumn("bytes", F.col("text").cast("binary"))
              .select("doc", "version", F.explode(F.transform("parts", lambda p: F.struct(
-                 p["piece"].alias("piece"), p["start"].alias("start"), p["size"].alias("size"),
+                 p["group"].alias("group"), p["split"].alias("split"), p["start"].alias("start"), p["size"].alias("size"),
                  F.substring("bytes", p["start"] + 1, p["size"] + (length - 1)).alias("span")))).alias("s"))
-             .select("s.piece", "doc", "version", "s.start", "s.size", "s.span"))
-    late = _sorted_apart(spans, length).withColumn("size", F.lit(1))
-    repeats = settled.where("piece is null").drop("piece").union(late.select("doc", "version", "start", "size"))
-    gone = repeats.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "size")).alias("gone"))
+             .select("s.group", "s.split", "doc", "version", "s.start", "s.size", "s.span"))
+    late = save(_sorted_apart(spans, length))
+    # Firsts of their groups count as repeats, but for the earliest of all, which is taken back.
+    earliest = late.where("string is not null").groupBy("string").agg(
+        F.min(F.struct("doc", "version", "start")).alias("first")).select("first.*")
+    repeats = (settled.where("piece is null").selectExpr("doc", "version", "start", "size", "1 as times")
+               .union(late.selectExpr("doc", "version", "start", "1", "1"))
+               .union(earliest.selectExpr("doc", "version", "start", "1", "-1")))
+    gone = repeats.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "size", "times")).alias("gone"))
     return keyed.join(gone, ["doc", "version"], "left").select("doc_id", "text", "gone").mapInArrow(
         _cutter(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
 
@@ -185,12 +214,13 @@ def _cutter(length: int):
             for doc_id, text, gone in zip(batch.column("doc_id").to_pylist(), batch.column("text"),
                                           batch.column("gone")):
                 data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
-                edges = np.zeros(len(data) + 1, np.int32)
+                edges = np.zeros(len(data) + 1, np.int32)  # of runs of repeated starts
                 if gone.is_valid:
-                    start, size = (gone.values.field(i).to_numpy() for i in (0, 1))
-                    np.add.at(edges, start, 1)
-                    np.add.at(edges, start + size + length - 1, -1)
-                removed = np.cumsum(edges[:-1]) > 0
+                    start, size, times = (gone.values.field(i).to_numpy() for i in range(3))
+                    np.add.at(edges, start, times)
+                    np.add.at(edges, start + size, -times)
+                repeats = np.append(np.zeros(length, np.int64), np.cumsum(np.cumsum(edges[:-1]) > 0))
+                removed = repeats[length:] > repeats[:-length]
                 kept = data[~removed].tobytes()
                 runs = int(removed[:1].sum() + (removed[1:] & ~removed[:-1]).sum())
                 rows.append((doc_id, len(data), int(removed.sum()), runs, kept, hashlib.sha256(kept).hexdigest()))

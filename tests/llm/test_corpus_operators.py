@@ -93,6 +93,24 @@ def test_repeated_strings_are_removed_byte_for_byte(documents, empty):
     assert substring_dedup.without_repeated_strings(empty).count() == 0
 
 
+def test_a_passage_in_many_surroundings_is_sorted_in_small_groups(spark):
+    rng = random.Random(6)
+    passage = words(rng, 60)
+    texts = [words(rng, 30) + passage + words(rng, 30) for _ in range(60)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    seen, expected = set(), {}
+    for i, data in enumerate(text.encode() for text in texts):
+        strings = [data[at:at + 100] for at in range(len(data) - 99)]
+        gone = {at + k for at, string in enumerate(strings) if string in seen for k in range(100)}
+        seen.update(strings)
+        expected[i] = hashlib.sha256(bytes(b for at, b in enumerate(data) if at not in gone)).hexdigest()
+    found = substring_dedup.without_repeated_strings(table, group_bytes=2000).collect()
+    assert {r["doc_id"]: r["kept_sha256"] for r in found} == expected
+    stretches = spark.range(3000).selectExpr("7L as piece", "id as doc", "0 as version", "0 as start", "69 as size")
+    sizes = substring_dedup.grouped(stretches, 100, 20_000).groupBy("group").count().collect()
+    assert max(r["count"] for r in sizes) * 168 <= 20_000 and sum(r["count"] for r in sizes) == 3000
+
+
 def test_suffix_order_over_long_repeats():
     text = np.random.default_rng(1).integers(97, 99, 3000).astype(np.uint8)
     text[500:900], text[2000:2400] = text[1500:1900], 97
