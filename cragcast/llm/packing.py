@@ -48,6 +48,7 @@ class WordEncoder(dict):
         self.max_words = max_words
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         special = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         ranks = byte_ranks({token: i for token, i in self.tokenizer.get_vocab().items() if token not in special})
         # The same merges as the tokenizer's own, several times as fast.
         self.coder = tiktoken.Encoding("words", pat_str=TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -69,6 +70,12 @@ class WordEncoder(dict):
         first, *others = text.split(" ")
         return np.frombuffer(self.encode(first) + b"".join(map(self.__getitem__, others)), "<u4")
 
+    def document_ids(self, text: str) -> np.ndarray:
+        """As ``ids``, but added tokens in the text get their own id instead of being spelled out."""
+        if self.special.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return self.ids(text)
+
 
 def tokenized_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, unit: int) -> DataFrame:
     """Cut every document's ids into pieces of ``capacity`` ids and one shorter rest.
@@ -84,7 +91,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, u
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.append(encoder.ids(text.as_py() or ""), np.uint32(END_OF_DOCUMENT)).astype("<u4")
+                ids = np.append(encoder.document_ids(text.as_py() or ""), np.uint32(END_OF_DOCUMENT)).astype("<u4")
                 for start in range(0, len(ids), capacity):
                     piece = ids[start:start + capacity]
                     size = -(-len(piece) // unit)

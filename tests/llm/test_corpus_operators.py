@@ -163,6 +163,13 @@ def test_packing_keeps_every_token_once(documents, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_added_tokens_in_a_text_keep_their_ids():
+    encoder = packing.WordEncoder(packing.default_tokenizer())
+    for text in ("one <|endoftext|> two", "a<|endoftext|>", "<|endoftext|>  b", "plain text"):  # made up
+        assert encoder.document_ids(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert 50256 in encoder.document_ids("a<|endoftext|>")
+
+
 def test_patterns_hold_all_pieces_with_little_waste():
     demand = np.random.default_rng(0).integers(0, 300, 64)
     patterns = cutting_patterns(demand)
