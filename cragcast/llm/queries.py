@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cragcast.llm import (decontamination, embeddings, language_id, line_dedup, packing, quality, simhash,
-                          substring_dedup, url_filter)
+from cragcast.llm import (decontamination, embeddings, language_id, line_dedup, packing, passage_dedup, quality,
+                          simhash, substring_dedup, url_filter)
 from cragcast.llm.common import read_table
 
 
@@ -80,3 +80,8 @@ def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> Da
 def documents_without_repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of every document occurs earlier in strings of 100 bytes, and a digest of the rest."""
     return substring_dedup.without_repeated_strings(read_table(spark, source_dir, "documents")).drop("kept")
+
+
+def documents_without_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of 13 words that an earlier one has, and a digest of the rest."""
+    return passage_dedup.without_repeated_passages(read_table(spark, source_dir, "documents")).drop("spans", "kept")
