@@ -7,28 +7,38 @@ smallest output wins.  Near ties are rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-LETTER = re.compile(r"[^\W\d_]")
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+LETTER = regex.compile(r"\p{L}")
+NOT_LETTERS = regex.compile(r"\P{L}+")
 UNKNOWN = "und"
 # Texts are compressed in blocks, so that the dictionary, not the text's own
 # beginning, explains every part of a long text.
 BLOCK_BYTES = 4096
 
 
+def _slices(chars: int, count: int = 4):
+    """``chars`` characters in ``count`` slices spread evenly over a text; all of a shorter text."""
+    size = chars // count
+    gap = (F.length("text") - size) / (count - 1)
+    parts = [F.substring(F.col("text"), (gap * i).cast("int") + 1, F.lit(size)) for i in range(count)]
+    return F.when(F.length("text") <= chars, F.col("text")).otherwise(F.concat_ws(" ", *parts))
+
+
 def fit_dictionaries(documents: DataFrame, samples: int = 600, sample_chars: int = 1000) -> dict[str, bytes]:
     """One dictionary of sample text per non-null value of ``lang``.
 
     A bounded fit: ``samples`` distinct texts per language, chosen by hash, give
-    ``sample_chars`` characters each.  Languages without text get no entry.
+    ``sample_chars`` characters each, from all parts of the text.  Languages without
+    text get no entry.
     """
     keyed = documents.where("lang is not null and length(text) > 0").select(
         "lang", "text", F.xxhash64("text").alias("pick"))
@@ -39,7 +49,7 @@ def fit_dictionaries(documents: DataFrame, samples: int = 600, sample_chars: int
         chosen = chosen.withColumn("n", F.row_number().over(order)).where(F.col("n") <= samples).drop("n")
     # At most ``samples`` rows per language: small enough to send to every task.
     rows = (keyed.join(F.broadcast(chosen), ["lang", "pick"])
-            .groupBy("lang", "pick").agg(F.min(F.substring("text", 1, sample_chars)).alias("part"))
+            .groupBy("lang", "pick").agg(F.min(_slices(sample_chars)).alias("part"))
             .orderBy("lang", "pick").collect())
     parts: dict[str, list[str]] = {}
     for row in rows:
@@ -56,10 +66,9 @@ def identify(documents: DataFrame, dictionaries: dict[str, bytes], min_margin: f
     when there is no dictionary, get ``und``, score 0 and are not accepted.  Input
     columns of the same names are replaced.
     """
-    added = {"lang_pred": "string", "score": "double", "accepted": "boolean"}
+    added = {"lang_pred": T.StringType(), "score": T.DoubleType(), "accepted": T.BooleanType()}
     kept = documents.drop(*added)
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema),
-                        *(f"{name} {kind}" for name, kind in added.items())])
+    schema = T.StructType([*kept.schema, *(T.StructField(name, kind) for name, kind in added.items())])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = sorted(dictionaries)

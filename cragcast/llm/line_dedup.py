@@ -159,7 +159,8 @@ def without_repeated_lines(documents: DataFrame, min_similarity: float = 0.8) ->
     as they are.  A repeated row counts as the same document, not as a copy.
     """
     spark = documents.sparkSession
-    keyed = documents.withColumn("row", F.xxhash64("doc_id", "text"))
+    # Whole rows travel as one column, so that no name can clash.
+    keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"), F.struct("*").alias("whole"))
     signed = save(_signed(keyed, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     occurrences = _occurrences(signed)
     first = occurrences.groupBy("line").agg(F.min("place").alias("place"), F.count("*").alias("n"))
@@ -174,11 +175,12 @@ def without_repeated_lines(documents: DataFrame, min_similarity: float = 0.8) ->
     removed = (occurrences.join(repeated, "line").where("place <> kept")
                .groupBy("place.row").agg(F.collect_set("place.at").alias("gone")))
     lines = F.split("text", "\n", -1)
-    return (keyed.drop("n_lines", "n_removed", "gone").join(removed, "row", "left").drop("row")
-            .withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)))
-            .withColumn("n_removed", F.coalesce(F.size("gone"), F.lit(0)))
-            .withColumn("text", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(
-                F.filter(lines, lambda line, i: ~F.array_contains("gone", i)), "\n"))).drop("gone"))
+    left = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(
+        F.filter(lines, lambda line, i: ~F.array_contains("gone", i)), "\n"))
+    return keyed.join(removed, "row", "left").select(
+        F.col("whole").withField("text", left).dropFields("n_lines", "n_removed").alias("whole"),
+        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
+        F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed")).select("whole.*", "n_lines", "n_removed")
 
 
 def _occurrences(signed: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ END_OF_DOCUMENT = 1
 # A space between two other characters always starts a new token, so texts can be
 # encoded word by word unless white space follows white space.
 SPACE_RUN = re.compile(r"\s\s")
+# The fast coder fails on white space of about a million characters.
+LONG_SPACE = re.compile(r"\s{65536}")
 # Where byte-level vocabularies of this family split a text before merging bytes.
 TOKEN_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -47,6 +49,8 @@ class WordEncoder(dict):
         super().__init__()
         self.max_words = max_words
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        self.plain = Tokenizer.from_file(tokenizer_path)
+        self.plain.encode_special_tokens = True
         special = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         ranks = byte_ranks({token: i for token, i in self.tokenizer.get_vocab().items() if token not in special})
@@ -62,6 +66,8 @@ class WordEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if len(text) >= 65536 and LONG_SPACE.search(text):
+            return array("I", self.plain.encode(text, add_special_tokens=False).ids).tobytes()
         return array("I", self.coder.encode_ordinary(text)).tobytes()
 
     def ids(self, text: str) -> np.ndarray:

@@ -109,8 +109,9 @@ def without_repeated_passages(documents: DataFrame, length: int = 13, seed: int
     keyed = documents.select("doc_id", "text", F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"),
                              F.xxhash64("text").bitwiseAND(2 ** 31 - 1).alias("version"))
     stretches = _stretches(keyed, length, seed)
-    shared = (stretches.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
-              .where("low < high").select("anchor"))
+    # Written first, so that the join can split an anchor which very many documents have.
+    shared = save(stretches.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
+                  .where("low < high").select("anchor"))
     met = save(stretches.join(shared, "anchor"))
     earliest = save(met.groupBy("anchor", "digest").agg(
         F.min("doc").alias("first"), F.min_by("place", "doc").alias("place"), F.max("size").alias("size")))

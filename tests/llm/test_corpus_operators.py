@@ -275,3 +275,27 @@ def test_languages_and_quality_of_held_out_texts(spark, empty):
     scores = quality.quality_scores(shouted, labels.where("doc_id < 80")).where("doc_id between 80 and 119").collect()
     assert all(r["predicted"] == (r["doc_id"] % 3 > 0) for r in scores) and len(scores) == 40
     assert quality.quality_scores(empty, labels).count() == 0
+
+
+def test_very_long_white_space_is_encoded_as_the_tokenizer_does():
+    encoder = packing.WordEncoder(packing.default_tokenizer())
+    for space in (" ", "\n", "\t", "　"):
+        text = f"a b{space * 1_000_000}c d"
+        wanted = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.ids(text).tolist() == encoder.document_ids(text).tolist() == wanted
+    assert len(encoder.ids("<|endoftext|>" + " " * 70_000)) > len(encoder.document_ids("<|endoftext|>" + " " * 70_000))
+
+
+def test_texts_without_letters_and_unusual_column_names(spark):
+    """Made-up rows whose columns have the names that the operators use inside."""
+    texts = ["½ 12", "²", "①", "_", "٣", "the same line here\nand one more line of text", "the same line here"]
+    names = ["doc_id", "text", "lang", "n-chars", "row", "gone", "whole", "score"]
+    rows = spark.createDataFrame([(i, text, "aa", 7, 1.5, "g", [i], None) for i, text in enumerate(texts)],
+                                 "doc_id long, text string, lang string, `n-chars` int, row double, gone string, "
+                                 "whole array<int>, score string")
+    told = language_id.identify(rows, language_id.fit_dictionaries(rows)).collect()
+    assert [r["lang_pred"] for r in told] == ["und"] * 5 + ["aa"] * 2 and told[0]["n-chars"] == 7
+    cleaned = line_dedup.without_repeated_lines(rows)
+    assert cleaned.columns == [*names, "n_lines", "n_removed"]
+    assert {(r["doc_id"], r["row"], r["gone"], r["n_removed"]) for r in cleaned.collect()} == {
+        (i, 1.5, "g", int(i == 6)) for i in range(7)}

@@ -46,8 +46,9 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark, tables):
         ids[name] = [r["doc_id"] for r in rows]
         assert all(r["n_chars"] == len(r["text"]) for r in rows)
     assert set(given) - set(ids["language_id"]) == {44, 45, 46}
-    assert sorted(i for i in ids["line_dedup"] if i is not None) == sorted(i for i in ids["language_id"] if i is not None)
-    assert set(range(40)) <= set(ids["simhash_dedup"]) and 41 not in ids["simhash_dedup"]
+    # Copies have lost every line; no empty document stays behind.
+    assert set(ids["language_id"]) - set(ids["line_dedup"]) == {40, 41, 42}
+    assert set(range(40)) <= set(ids["simhash_dedup"])
     assert len(ids["simhash_dedup"]) == len(set(ids["simhash_dedup"]))
     assert set(ids["simhash_dedup"]) - set(ids["decontamination"]) == {43}
     assert all(r["text"] == given[r["doc_id"]]["text"] for r in rows if r["doc_id"] in range(40))
