@@ -19,15 +19,19 @@ def _wrapped(documents: DataFrame) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told."""
+    """Drop documents whose language cannot be told, null and empty texts among them; repeated rows stay."""
     dictionaries = language_id.fit_dictionaries(documents)
     return language_id.identify(_wrapped(documents), dictionaries).where("accepted").select("document.*")
 
 
 def drop_repeated_lines(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
-    """Remove lines that nearly repeat an earlier one; ``n_chars`` follows the text."""
+    """Remove lines that nearly repeat an earlier one; ``n_chars`` follows the text.
+
+    A document of nothing but repeated lines goes altogether.  Null and empty texts
+    stay, and rows that are equal count as one document, not as copies.
+    """
     whole = documents.select("doc_id", "text", F.struct("*").alias("document"))
-    cleaned = line_dedup.without_repeated_lines(whole).withColumn(
+    cleaned = line_dedup.without_repeated_lines(whole).where("n_removed = 0 or text rlike '\\\\S'").withColumn(
         "document", F.col("document").withField("text", F.col("text")))
     if "n_chars" in documents.columns:
         cleaned = cleaned.withColumn("document", F.col("document").withField("n_chars", F.length("text").cast("long")))
@@ -46,14 +50,14 @@ def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, source_dir
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item, with their repeated rows; null and empty texts hold none."""
     wrapped = _wrapped(documents)
     leaks = decontamination.benchmark_leaks(wrapped, read_table(spark, source_dir, "benchmark"))
     return wrapped.join(save(leaks.select("doc_id").distinct()), "doc_id", "left_anti").select("document.*")
 
 
 def pack(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
-    """Pack the remaining documents into training sequences."""
+    """Pack the remaining documents into training sequences, repeated rows again; a null text is one end mark."""
     return packing.pack_documents(documents, packing.default_tokenizer())
 
 

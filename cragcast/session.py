@@ -54,8 +54,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             "(HDFS, S3, ...) that every executor can reach")
     root = tempfile.mkdtemp(prefix="cragcast-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def output_root(spark: SparkSession) -> str:
