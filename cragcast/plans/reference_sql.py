@@ -315,6 +315,23 @@ SELECT latitude, longitude, CAST(timezone('UTC', date) AS DATE) AS day, CAST(cou
        CAST(count(*) FILTER (WHERE coalesce({_GOOD}, false)) AS INTEGER) AS good_hours
 FROM weather GROUP BY ALL"""
 
+NEAREST_GOOD_WEATHER_CRAG_SQL = DAILY_WEATHER_SUMMARY_SQL.replace("\nSELECT", """,
+summary AS (SELECT""", 1) + """),
+days AS (
+    SELECT DISTINCT crag_id, day, good_hours, latitude, longitude
+    FROM cleaned JOIN summary USING (latitude, longitude)
+    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+),
+pairs AS (
+    SELECT a.crag_id, a.day, b.crag_id AS nearest_crag_id, b.good_hours,
+           2 * 6371 * asin(least(1, sqrt(pow(sin(radians(a.latitude - b.latitude) / 2), 2)
+               + cos(radians(a.latitude)) * cos(radians(b.latitude))
+               * pow(sin(radians(a.longitude - b.longitude) / 2), 2)))) AS distance_km
+    FROM days a JOIN days b ON a.day = b.day AND a.good_hours = 0 AND b.good_hours > 0
+)
+SELECT crag_id, day, nearest_crag_id, distance_km, good_hours FROM pairs
+QUALIFY row_number() OVER (PARTITION BY crag_id, day ORDER BY round(distance_km, 9), nearest_crag_id) = 1"""
+
 # ---------------------------------------------------------------- checks
 
 EXPECT_NO_DUPLICATE_ROWS_SQL = "WITH" + _HOURLY + """
@@ -598,6 +615,7 @@ REFERENCE_SQL = {
     "best_locations_by_day": BEST_LOCATIONS_BY_DAY_SQL,
     "county_weather_outlook": COUNTY_WEATHER_OUTLOOK_SQL,
     "daily_weather_summary": DAILY_WEATHER_SUMMARY_SQL,
+    "nearest_good_weather_crag": NEAREST_GOOD_WEATHER_CRAG_SQL,
     "expect_no_duplicate_rows": EXPECT_NO_DUPLICATE_ROWS_SQL,
     "coordinate_left_join": COORDINATE_LEFT_JOIN_SQL,
     "expect_coordinate_coverage": EXPECT_COORDINATE_COVERAGE_SQL,

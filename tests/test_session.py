@@ -19,8 +19,7 @@ assert checkpoint_root(spark) == first
 """
 
 
-def test_first_job_of_a_plain_local_session():
-    known = {**os.environ, "PYTHONPATH": os.pathsep.join(p for p in sys.path if p)}
-    known.pop("SPARK_CONF_DIR", None)
+def test_first_job_of_a_plain_local_session(tmp_path):
+    known = {**os.environ, "PYTHONPATH": os.pathsep.join(p for p in sys.path if p), "SPARK_CONF_DIR": str(tmp_path)}
     done = subprocess.run([sys.executable, "-c", PLAIN_JOB], env=known, capture_output=True, text=True, timeout=300)
     assert done.returncode == 0, done.stderr[-2000:]
