@@ -332,6 +332,22 @@ pairs AS (
 SELECT crag_id, day, nearest_crag_id, distance_km, good_hours FROM pairs
 QUALIFY row_number() OVER (PARTITION BY crag_id, day ORDER BY round(distance_km, 9), nearest_crag_id) = 1"""
 
+_COMPARED = ["country", "county", "direction", "is_hill", "latitude", "longitude", "name", "rocktype", "routes",
+             "routes_count", "slug"]
+
+CRAG_HISTORY_SQL = f"""
+WITH records AS (SELECT DISTINCT ON (id, scraped_at) * FROM crags WHERE id IS NOT NULL),
+compared AS (
+    SELECT *, row_number() OVER w = 1 AS first, list_filter([{", ".join(
+        f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in _COMPARED)}],
+        lambda c: c IS NOT NULL) AS changed
+    FROM records WINDOW w AS (PARTITION BY id ORDER BY scraped_at)
+)
+SELECT id AS crag_id, CAST(row_number() OVER v AS INTEGER) AS version, scraped_at AS valid_from,
+       lead(scraped_at) OVER v AS valid_to, CASE WHEN first THEN [] ELSE changed END AS changed_columns,
+       name AS crag_name, county, country, rocktype, latitude, longitude, routes_count
+FROM compared WHERE first OR len(changed) > 0 WINDOW v AS (PARTITION BY id ORDER BY scraped_at)"""
+
 # ---------------------------------------------------------------- checks
 
 EXPECT_NO_DUPLICATE_ROWS_SQL = "WITH" + _HOURLY + """
@@ -619,6 +635,7 @@ REFERENCE_SQL = {
     "expect_no_duplicate_rows": EXPECT_NO_DUPLICATE_ROWS_SQL,
     "coordinate_left_join": COORDINATE_LEFT_JOIN_SQL,
     "expect_coordinate_coverage": EXPECT_COORDINATE_COVERAGE_SQL,
+    "crag_history": CRAG_HISTORY_SQL,
     "crag_catalogue_upsert": CRAG_CATALOGUE_UPSERT_SQL,
     "dim_routes": DIM_ROUTES_SQL,
     "dim_hourly_weather": DIM_HOURLY_WEATHER_SQL,

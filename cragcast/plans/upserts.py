@@ -2,7 +2,7 @@
 keyed by coordinate and hour.
 
 The catalogue is published through ``PublishedGroup``: a merge writes the
-complete new version history into the free slot and flips the pointer last.
+complete new version history into a new folder and publishes it last.
 The weather table is partitioned by UTC day and a merge rewrites only the
 days that new responses touch.  Both merges are idempotent and order-free:
 the winner of a key is a maximum, and repeated input rows collapse, so a
@@ -62,8 +62,9 @@ def catalogue_from_versions(versions: DataFrame) -> DataFrame:
 
 def merge_crags(group: PublishedGroup, batch: DataFrame) -> DataFrame:
     """Merge scraped crag records into the catalogue group; returns the catalogue."""
-    versions = merge_versions(group.read("versions"), crag_versions(batch))
-    written = group.write({"versions": versions})
+    base = group.version()
+    versions = merge_versions(group.read("versions", base), crag_versions(batch))
+    written = group.write({"versions": versions}, based_on=base)
     catalogue = catalogue_from_versions(written["versions"])
     return catalogue.select(*CATALOGUE_COLUMNS)
 

@@ -4,7 +4,7 @@ Both dimensions get dense integer keys from the distributed dense-key
 operator.  The fact pairs every route with every weather row at the same
 rounded coordinate key (a coordinate narrowed to 32-bit float, times 10,000,
 rounded half away from zero); hot keys are salted so that one busy coordinate
-does not become one task.  The three tables are written into a free slot,
+does not become one task.  The three tables are written into a new folder,
 their keys are checked, and only then are they published together.
 """
 
@@ -207,10 +207,10 @@ def load_star_schema(spark: SparkSession, source_dir: str, ws: Workspace | None
     """Build the three tables, check their keys and publish them together.
 
     Returns one row per table with its row count as written.  A failed check
-    raises before the pointer flips, so the previous tables stay readable.
+    raises before anything is published, so the previous tables stay readable.
     """
     ws = _workspace(spark, source_dir, ws)
-    # Each table is written once, straight into the free slot; the fact is
+    # Each table is written once, straight into its place; the fact is
     # built from the dimensions as written.
     tables = {
         DIM_ROUTES: lambda _: build_dim_routes(clean_routes(spark, source_dir, ws),
@@ -239,7 +239,7 @@ def published_tables(spark: SparkSession, source_dir: str, ws: Workspace | None
     """The currently published warehouse, loading it first if none exists."""
     ws = _workspace(spark, source_dir, ws)
     group = warehouse(spark, ws)
-    if group.current_slot() is None:
+    if not group.version():
         load_star_schema(spark, source_dir, ws)
     return {name: group.read(name) for name in (DIM_ROUTES, DIM_WEATHER, FACT_TABLE)}
 

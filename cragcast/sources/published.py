@@ -1,22 +1,32 @@
 """Tables published all-or-nothing through numbered manifest files.
 
-A published table group lives in two slots, ``a`` and ``b``.  A new version is
-written in full into the slot that readers are not using, and only then does
-a manifest with the next number appear, in one atomic rename.  Readers follow
-the highest number and manifests are never replaced or deleted, so a job that
-stops anywhere leaves every reader on the previous complete version.  Several tables written into one slot are published together.
+Every write goes to a new folder, so no two loads touch the same files, and what an
+earlier version returned stays readable.  A version exists once its manifest does:
+the file with the next number, put in place by one rename, which names the folders
+that make up each table.  Readers follow the highest number.  Manifests are never
+replaced, so a job that stops anywhere leaves every reader on the previous version.
+
+A load that brings whole tables takes the next free number: of two overlapping ones
+the later to finish wins, as a whole.  A merge builds on the version it has read, and
+fails with ``PublishConflict`` if another has been published since.
+
+Old versions are left to a retention policy; the newest manifest names all folders in use.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cragcast.sources import storage
 
 _MANIFEST = "_VERSION_"
-_SLOTS = ("a", "b")
+
+
+class PublishConflict(RuntimeError):
+    """Another load was published after this merge had read the tables."""
 
 
 class PublishedGroup:
@@ -26,57 +36,64 @@ class PublishedGroup:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _pointer(self) -> dict | None:
-        versions = [int(name.removeprefix(_MANIFEST)) for name in storage.names(self.spark, self.root)
-                    if name.startswith(_MANIFEST)]
-        text = storage.read_text(self.spark, f"{self.root}/{_MANIFEST}{max(versions)}") if versions else None
-        return json.loads(text) if text else None
-
-    def current_slot(self) -> str | None:
-        pointer = self._pointer()
-        return pointer["slot"] if pointer else None
-
     def version(self) -> int:
-        pointer = self._pointer()
-        return int(pointer["version"]) if pointer else 0
-
-    def table_path(self, table: str, slot: str | None = None) -> str | None:
-        slot = slot or self.current_slot()
-        return f"{self.root}/{slot}/{table}" if slot else None
-
-    def read(self, table: str) -> DataFrame | None:
-        path = self.table_path(table)
-        return self.spark.read.parquet(path) if path else None
-
-    def next_slot(self) -> str:
-        current = self.current_slot()
-        return _SLOTS[1] if current == _SLOTS[0] else _SLOTS[0]
+        """Number of the newest version; 0 before the first."""
+        return max((int(name.removeprefix(_MANIFEST)) for name in storage.names(self.spark, self.root)
+                    if name.startswith(_MANIFEST)), default=0)
+
+    def folders(self, table: str, version: int | None = None) -> dict[str, str]:
+        """The folders that make up ``table``, by the name of the part each holds."""
+        version = self.version() if version is None else version
+        text = storage.read_text(self.spark, f"{self.root}/{_MANIFEST}{version}") if version else None
+        return json.loads(text)["tables"].get(table, {}) if text else {}
+
+    def read(self, table: str, version: int | None = None, parts: list[str] | None = None) -> DataFrame | None:
+        """The table, or only the named parts of it; ``None`` if there are none."""
+        folders = self.folders(table, version)
+        paths = [f"{self.root}/{folder}" for part, folder in folders.items() if parts is None or part in parts]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def write(self, tables: dict, partition_by: dict[str, list[str]] | None = None,
-              before_publish=None) -> dict[str, DataFrame]:
-        """Write ``tables`` into the free slot, run ``before_publish`` on the
-        written tables (it may raise to abort), then publish them together.
+              before_publish=None, based_on: int | None = None) -> dict[str, DataFrame]:
+        """Write ``tables``, run ``before_publish`` on them as written (it may raise to abort), and publish them.
 
         A table may be given as a function of the tables written before it
         (in dict order), so a later table can be built from the written, and
         therefore stable, earlier ones.  Returns the published tables.
         """
-        slot = self.next_slot()
         partition_by = partition_by or {}
+        run = uuid.uuid4().hex
         written: dict[str, DataFrame] = {}
         for name, table in tables.items():
             df = table(dict(written)) if callable(table) else table
-            # A rewritten slot keeps no partition of the version before.
-            writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            if partition_by.get(name):
-                writer = writer.partitionBy(*partition_by[name])
-            path = f"{self.root}/{slot}/{name}"
-            writer.parquet(path)
-            written[name] = self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+            writer = df.write.partitionBy(*partition_by[name]) if partition_by.get(name) else df.write
+            writer.parquet(f"{self.root}/{run}/{name}")
+            written[name] = self.spark.read.schema(df.schema).parquet(f"{self.root}/{run}/{name}").select(*df.columns)
         if before_publish is not None:
             before_publish(written)
-        version = self.version() + 1
-        storage.write_text_atomically(
-            self.spark, f"{self.root}/{_MANIFEST}{version}",
-            json.dumps({"slot": slot, "version": version, "tables": sorted(tables)}))
+        self._publish({name: {"": f"{run}/{name}"} for name in tables}, based_on)
         return written
+
+    def replace_parts(self, table: str, rows: DataFrame, part: str, based_on: int) -> DataFrame:
+        """Replace the parts of ``table`` that ``rows`` holds, and keep its other parts.
+
+        ``part`` is the column that names a row's part; it is not stored itself.
+        Returns the whole table.
+        """
+        run = uuid.uuid4().hex
+        rows.write.partitionBy(part).parquet(f"{self.root}/{run}/{table}")
+        new = {name.partition("=")[2]: f"{run}/{table}/{name}"
+               for name in storage.names(self.spark, f"{self.root}/{run}/{table}") if name.startswith(f"{part}=")}
+        version = self._publish({table: self.folders(table, based_on) | new}, based_on)
+        return self.read(table, version) if new or based_on else rows.drop(part)
+
+    def _publish(self, tables: dict[str, dict[str, str]], based_on: int | None) -> int:
+        while True:
+            version = (self.version() if based_on is None else based_on) + 1
+            try:
+                storage.write_text_atomically(self.spark, f"{self.root}/{_MANIFEST}{version}",
+                                              json.dumps({"version": version, "tables": tables}))
+                return version
+            except FileExistsError:
+                if based_on is not None:
+                    raise PublishConflict(f"{self.root} has changed since version {based_on}; run the merge again")

@@ -25,7 +25,7 @@ from cragcast.session import output_root
 # Version of the folder layout under the output root.  State written by
 # another layout (another version of the library) lives beside it and is
 # never read back by this one.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 def _slug(source_dir: str) -> str:

@@ -69,4 +69,5 @@ def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
     finally:
         out.close()
     if fs.exists(hpath) or not fs.rename(tmp, hpath):
-        raise IOError(f"could not publish {path}")
+        fs.delete(tmp, False)
+        raise FileExistsError(path)

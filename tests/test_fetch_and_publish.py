@@ -7,7 +7,7 @@ import json
 import pytest
 
 from cragcast.sources.forecast_service import Pacer, fetch_forecasts, fetch_one
-from cragcast.sources.published import PublishedGroup
+from cragcast.sources.published import PublishConflict, PublishedGroup
 
 
 class FlakyService:
@@ -90,6 +90,40 @@ def test_publish_stopped_before_the_manifest_keeps_every_version_readable(spark,
         with pytest.raises(KeyboardInterrupt):
             group.write({"t": spark.range(10)})
     again = PublishedGroup(spark, str(tmp_path / "wh"))
-    assert again.read("t").count() == 3 and again.next_slot() != again.current_slot()
+    assert again.read("t").count() == 3 and again.version() == 1
     again.write({"t": spark.range(4)})
     assert again.read("t").count() == 4
+
+
+def test_overlapping_loads_do_not_mix_and_old_results_stay_readable(spark, tmp_path):
+    group = PublishedGroup(spark, str(tmp_path / "wh"))
+    first = group.write({"a": spark.range(1), "b": spark.range(1)})
+
+    def other_load(_):
+        PublishedGroup(spark, group.root).write({"a": spark.range(7), "b": spark.range(7)})
+    group.write({"a": spark.range(100), "b": spark.range(100)}, before_publish=other_load)
+    assert [group.read(name).count() for name in "ab"] == [100, 100] and group.version() == 3
+    group.write({"a": spark.range(2), "b": spark.range(2)})
+    assert first["a"].count() == 1 and group.read("b", version=2).count() == 7
+
+
+def test_a_merge_fails_if_its_base_was_replaced(spark, tmp_path):
+    group = PublishedGroup(spark, str(tmp_path / "wh"))
+    base = group.version()
+    group.write({"t": spark.range(3)})
+    with pytest.raises(PublishConflict):
+        group.write({"t": spark.range(9)}, based_on=base)
+    parts = spark.range(10).selectExpr("id", "id % 2 as half")
+    with pytest.raises(PublishConflict):
+        group.replace_parts("t", parts, "half", based_on=base)
+    assert group.read("t").count() == 3
+
+
+def test_parts_are_replaced_one_by_one(spark, tmp_path):
+    group = PublishedGroup(spark, str(tmp_path / "wh"))
+    parts = spark.range(10).selectExpr("id", "id % 2 as half")
+    assert group.replace_parts("t", parts, "half", group.version()).count() == 10
+    before = group.folders("t")
+    assert group.replace_parts("t", parts.where("id = 1"), "half", group.version()).columns == ["id"]
+    assert sorted(r["id"] for r in group.read("t").collect()) == [0, 1, 2, 4, 6, 8]
+    assert group.folders("t")["0"] == before["0"] and group.read("t", parts=["1"]).count() == 1
