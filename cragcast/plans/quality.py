@@ -9,7 +9,7 @@ JSON report per suite and gates the warehouse load on the verdict.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -393,10 +393,15 @@ def approx_distinct_coordinates(spark: SparkSession, source_dir: str, rsd: float
 # Suites
 # --------------------------------------------------------------------------
 
-def route_checks(routes: DataFrame, expected_rows: int = EXPECTED_ROUTE_ROWS) -> list[C.Check]:
-    checks = [C.column_count(routes, 12), C.row_count(expected_rows),
-              C.distinct_set("country", [EXPECTED_COUNTRY])]
-    checks += [C.not_null(routes, c) for c in ROUTE_NOT_NULL]
+def route_checks(routes: DataFrame, expected_rows: int = EXPECTED_ROUTE_ROWS,
+                 copies: Column | None = None) -> list[C.Check]:
+    """The checks of a route table with the columns of ``routes``.
+
+    They may run over fewer rows than it has, if ``copies`` says how many each stands for.
+    """
+    checks = [C.column_count(routes, 12), C.row_count(expected_rows, copies),
+              C.distinct_set("country", [EXPECTED_COUNTRY], copies)]
+    checks += [C.not_null(routes, c, copies) for c in ROUTE_NOT_NULL]
     checks.append(C.column_set(routes, ROUTE_PUBLIC_COLUMNS))
     for column in ["routes_count", "sector_name", "crag_name", "county", "country", "route_name",
                    "difficulty_grade", "rocktype", "type", "longitude", "latitude"]:
@@ -449,6 +454,9 @@ def dataset_fingerprint(spark: SparkSession, source_dir: str, ws: Workspace | No
     return fingerprints(routes, weather)
 
 
+KEEP_NULLS = {"ignoreNullFields": "false"}
+
+
 class ValidationFailed(RuntimeError):
     """A suite failed and the job was asked to stop the load."""
 
@@ -477,7 +485,7 @@ def validate(spark: SparkSession, routes: DataFrame, weather: DataFrame, report_
     (report.select("suite", F.to_json(F.struct(
         "suite", "success", F.struct("evaluated", "successful", "unsuccessful", "success_percent")
         .alias("statistics"), "results", F.struct("row_count", F.col("fingerprint").cast("string")
-                                                  .alias("fingerprint")).alias("batch")))
+                                                  .alias("fingerprint")).alias("batch")), KEEP_NULLS)
         .alias("value"))
      .repartition(1, "suite").write.mode("overwrite").partitionBy("suite").text(f"{report_dir}/reports"))
     failed = summary.filter(~F.col("success")).select("suite").collect()
@@ -495,3 +503,55 @@ def validate_datasets(spark: SparkSession, source_dir: str, on_failure: str = "w
     weather = weather_table(spark, source_dir, ws)
     return validate(spark, routes, weather, ws.path("reports", ws.run_id), on_failure)
 
+
+REPORT_COLUMNS = ["suite", "check_index", "check_type", "column_name", "success", "observed", "element_count",
+                  "unexpected_count", "unexpected_percent", "sample_crag_ids"]
+
+
+def detailed_results(spark: SparkSession, routes: DataFrame, weather: DataFrame, folder: str,
+                     samples: int = 20) -> DataFrame:
+    """What every check of both suites has found, and the first crags with unexpected rows.
+
+    ``routes`` are cleaned routes with their ``crag_id``.  All checked values belong to a
+    crag, so its routes are first counted into one row; the checks and the samples
+    both read these few rows, and the route table is read once.
+    """
+    values = ["country", *ROUTE_NOT_NULL]
+    per_crag = f"{folder}/per_crag"
+    routes.groupBy("crag_id", *values).agg(F.count(F.lit(1)).alias("copies")).write.mode("overwrite").parquet(per_crag)
+    crags = spark.read.parquet(per_crag)
+    checks = route_checks(routes.select(*ROUTE_PUBLIC_COLUMNS), copies=F.col("copies"))
+    results = (C.run_checks(crags, CRAG_SUITE, checks, with_observed=True)
+               .unionByName(C.run_checks(weather, WEATHER_SUITE, weather_checks(weather), with_observed=True)))
+    by_row = [(i, check.failing) for i, check in enumerate(checks, 1) if check.failing is not None]
+    failing = crags.select("crag_id", F.explode(F.array(
+        *(F.when(fails, F.lit(i)) for i, fails in by_row))).alias("check_index")).where("check_index is not null")
+    # The rank also limits what each task sends on, so no check gathers all its crags.
+    first = Window.partitionBy("check_index").orderBy("crag_id")
+    sampled = (failing.withColumn("rank", F.dense_rank().over(first)).where(F.col("rank") <= samples)
+               .groupBy("check_index").agg(F.array_sort(F.collect_set("crag_id")).alias("found")))
+    rows = crags.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("rows"))
+    counted = spark.createDataFrame([(CRAG_SUITE, i) for i, _ in by_row], "suite string, check_index int").join(
+        F.broadcast(rows)).join(sampled, "check_index", "left").select(
+        "suite", "check_index", F.col("rows").alias("element_count"),
+        F.coalesce("found", F.array().cast("array<bigint>")).alias("sample_crag_ids"))
+    return results.join(F.broadcast(counted), ["suite", "check_index"], "left").withColumn(
+        "unexpected_percent", F.try_divide(F.col("unexpected_count") * 100.0, F.col("element_count"))).select(
+        *REPORT_COLUMNS)
+
+
+def validation_report(spark: SparkSession, source_dir: str, ws: Workspace | None = None) -> DataFrame:
+    """Per check what was observed, how many rows failed, and which crags to look at.
+
+    Also writes one JSON report per suite, beside those of earlier runs.
+    """
+    ws = _workspace(spark, source_dir, ws)
+    folder = ws.path("reports", ws.run_id, "details")
+    found = detailed_results(spark, clean_routes(spark, source_dir, ws), weather_table(spark, source_dir, ws), folder)
+    found.coalesce(1).write.mode("overwrite").parquet(f"{folder}/results")
+    found = spark.read.parquet(f"{folder}/results")   # one row per check
+    checks = F.array_sort(F.collect_list(F.struct(*REPORT_COLUMNS[1:])))
+    (found.groupBy("suite").agg(F.bool_and("success").alias("success"), checks.alias("results"))
+     .select("suite", F.to_json(F.struct("suite", "success", "results"), KEEP_NULLS).alias("value"))
+     .repartition(1, "suite").write.mode("overwrite").partitionBy("suite").text(f"{folder}/reports"))
+    return found
