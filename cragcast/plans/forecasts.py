@@ -72,7 +72,8 @@ def plan(routes: DataFrame) -> DataFrame:
         F.min("crag_id").alias("first_crag_id"),
         F.count_distinct("crag_id").cast("int").alias("crag_count"),
         F.count(F.lit(1)).alias("route_rows"))
-    numbered = with_dense_key(pairs, [F.col("first_crag_id")], "seq")
+    # The coordinate only decides among places of crags without an id.
+    numbered = with_dense_key(pairs, [F.col("first_crag_id").asc_nulls_last(), *map(F.col, COORD)], "seq")
     return numbered.select(*COORD, "first_crag_id", "seq", "crag_count", "route_rows")
 
 

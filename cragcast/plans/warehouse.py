@@ -64,8 +64,12 @@ def flag_domain_violations(routes: DataFrame, domain_pairs: DataFrame) -> DataFr
     return flagged.withColumn("in_domains", ok).drop("__rocktype_ok", "__type_ok")
 
 
-def build_dim_routes(routes: DataFrame, domain_pairs: DataFrame, on_violation: str = "quarantine") -> DataFrame:
-    """Route dimension: keyed 1..N by (crag_id, sector_pos, route_pos)."""
+ROUTE_KEYS = ("crag_id", "sector_pos", "route_pos")
+
+
+def build_dim_routes(routes: DataFrame, domain_pairs: DataFrame, on_violation: str = "quarantine",
+                     keys: list[str] | tuple[str, ...] = ROUTE_KEYS) -> DataFrame:
+    """Route dimension: keyed 1..N by the columns that tell routes apart."""
     if on_violation not in ("fail", "quarantine"):
         raise ValueError("on_violation must be 'fail' or 'quarantine'")
     flagged = flag_domain_violations(routes, domain_pairs)
@@ -74,8 +78,7 @@ def build_dim_routes(routes: DataFrame, domain_pairs: DataFrame, on_violation: s
         if bad:
             raise DomainViolation("cleaned routes hold rock or climbing types outside the closed domains")
     kept = flagged.filter(F.col("in_domains"))
-    keyed = with_dense_key(kept, [F.col("crag_id").asc_nulls_first(), F.col("sector_pos").asc_nulls_first(),
-                                  F.col("route_pos").asc_nulls_first()], "route_id")
+    keyed = with_dense_key(kept, [F.col(key).asc_nulls_first() for key in keys], "route_id")
     return keyed.select(
         "route_id", "route_name", F.col("type").alias("climbing_type"), "safety_grade",
         F.col("difficulty_grade").alias("climbing_grade"), "sector_name", "rocktype",
@@ -203,6 +206,18 @@ def fact_in_window(by_day: DataFrame, start: dt.datetime, end: dt.datetime) -> D
                          & (F.col("date") < F.lit(end.isoformat()).cast("timestamp_ntz")))
 
 
+def publish_star_schema(group: PublishedGroup, routes: DataFrame, weather: DataFrame, planned: DataFrame,
+                        domains: DataFrame, route_keys: list[str] | tuple[str, ...] = ROUTE_KEYS) -> dict[str, DataFrame]:
+    """Write both dimensions and the fact table, check their keys, and publish them together."""
+    # Each table is written once, straight into its place; the fact is
+    # built from the dimensions as written.
+    return group.write({
+        DIM_ROUTES: lambda _: build_dim_routes(routes, domains, "quarantine", route_keys),
+        DIM_WEATHER: lambda _: build_dim_weather(weather, planned),
+        FACT_TABLE: lambda written: build_fact(written[DIM_ROUTES], written[DIM_WEATHER]),
+    }, before_publish=check_keys)
+
+
 def load_star_schema(spark: SparkSession, source_dir: str, ws: Workspace | None = None) -> DataFrame:
     """Build the three tables, check their keys and publish them together.
 
@@ -210,16 +225,9 @@ def load_star_schema(spark: SparkSession, source_dir: str, ws: Workspace | None
     raises before anything is published, so the previous tables stay readable.
     """
     ws = _workspace(spark, source_dir, ws)
-    # Each table is written once, straight into its place; the fact is
-    # built from the dimensions as written.
-    tables = {
-        DIM_ROUTES: lambda _: build_dim_routes(clean_routes(spark, source_dir, ws),
-                                               domain_pairs(spark, source_dir), "quarantine"),
-        DIM_WEATHER: lambda _: build_dim_weather(clean_forecasts(spark, source_dir, ws),
-                                                 fetch_plan(spark, source_dir, ws)),
-        FACT_TABLE: lambda written: build_fact(written[DIM_ROUTES], written[DIM_WEATHER]),
-    }
-    published = warehouse(spark, ws).write(tables, before_publish=check_keys)
+    published = publish_star_schema(
+        warehouse(spark, ws), clean_routes(spark, source_dir, ws), clean_forecasts(spark, source_dir, ws),
+        fetch_plan(spark, source_dir, ws), domain_pairs(spark, source_dir))
     register_views(published)
     sizes = None
     for name in (DIM_ROUTES, DIM_WEATHER, FACT_TABLE):

@@ -20,7 +20,7 @@ def test_whole_documents_from_files(spark, tmp_path):
                        "routes": {"sectors": [{"sector_name": "S", "routes": [{"name": "R"}]}]}}]}
     (tmp_path / "good.json").write_text(json.dumps(good, indent=2))
     (tmp_path / "bad.json").write_text('{"crags": [{"id": 2')
-    docs = CJ.read_documents(spark, str(tmp_path / "*.json")).withColumn("file_id", CJ.F.lit(0).cast("long"))
+    docs = CJ.read_documents(spark, str(tmp_path)).withColumn("file_id", CJ.F.lit(0).cast("long"))
     parsed = CJ.parse_documents(docs, keep=["file_id", "path"])
     reasons = {r["path"].rsplit("/", 1)[-1]: r["reason"] for r in parsed.select("path", "reason").collect()}
     assert reasons == {"good.json": None, "bad.json": "invalid_json"}
