@@ -100,18 +100,23 @@ def _unpivot(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Schema checks
+# Schema checks: what the files of both tables hold, not what the jobs meant to write
 # --------------------------------------------------------------------------
 
+def _stored_tables(spark, source_dir, ws):
+    ws = _workspace(spark, source_dir, ws)
+    _tables(spark, source_dir, ws)
+    return ws.stored("cleaned").drop("crag_id", "sector_pos", "route_pos"), ws.stored("cleaned_weather")
+
 def expect_column_count(spark: SparkSession, source_dir: str, ws: Workspace | None = None) -> DataFrame:
-    routes, weather = _tables(spark, source_dir, ws)
+    routes, weather = _stored_tables(spark, source_dir, ws)
     rows = [(CRAG_SUITE, 12, len(routes.columns)), (WEATHER_SUITE, 6, len(weather.columns))]
     return _rows(spark, [(s, e, o, e == o) for s, e, o in rows],
                  "suite string, expected int, observed int, success boolean")
 
 
 def expect_column_set(spark: SparkSession, source_dir: str, ws: Workspace | None = None) -> DataFrame:
-    routes, weather = _tables(spark, source_dir, ws)
+    routes, weather = _stored_tables(spark, source_dir, ws)
     out = []
     for suite, df, expected in [(CRAG_SUITE, routes, ROUTE_PUBLIC_COLUMNS),
                                 (WEATHER_SUITE, weather, WEATHER_COLUMNS)]:
@@ -122,7 +127,7 @@ def expect_column_set(spark: SparkSession, source_dir: str, ws: Workspace | None
 
 
 def expect_column_type(spark: SparkSession, source_dir: str, ws: Workspace | None = None) -> DataFrame:
-    routes, weather = _tables(spark, source_dir, ws)
+    routes, weather = _stored_tables(spark, source_dir, ws)
     out = []
     for suite, df, types in [(WEATHER_SUITE, weather, WEATHER_TYPES), (CRAG_SUITE, routes, ROUTE_TYPES)]:
         for column, expected in types.items():
@@ -132,7 +137,7 @@ def expect_column_type(spark: SparkSession, source_dir: str, ws: Workspace | Non
 
 
 def expect_columns_present(spark: SparkSession, source_dir: str, ws: Workspace | None = None) -> DataFrame:
-    routes, weather = _tables(spark, source_dir, ws)
+    routes, weather = _stored_tables(spark, source_dir, ws)
     out = []
     for suite, df, required, forbidden in [
             (CRAG_SUITE, routes, ROUTE_PUBLIC_COLUMNS, ROUTE_FORBIDDEN),

@@ -41,18 +41,12 @@ def stage_snapshots(spark: SparkSession, source_dir: str, ws: Workspace | None =
     Fails if a snapshot reads back with a schema other than the one written.
     """
     ws = ws if ws is not None else Workspace(spark, source_dir)
-    built = {
-        "extracted": extract_locations(spark, source_dir, ws),
-        "flattened": flatten_routes(spark, source_dir, ws),
-        "cleaned": clean_routes(spark, source_dir, ws),
-        "weather": hourly_forecasts(spark, source_dir, ws),
-        "cleaned_weather": clean_forecasts(spark, source_dir, ws),
-    }
+    for build in (extract_locations, flatten_routes, clean_routes, hourly_forecasts, clean_forecasts):
+        build(spark, source_dir, ws)
     parts = []
     for stage in SNAPSHOT_STAGES:
-        written = built[stage]
-        read_back = ws.read_snapshot(stage)
-        if [(f.name, f.dataType) for f in read_back.schema] != [(f.name, f.dataType) for f in written.schema]:
+        read_back = ws.stored(stage)
+        if [(f.name, f.dataType) for f in read_back.schema] != [(f.name, f.dataType) for f in ws.written_schema(stage)]:
             raise SnapshotSchemaChanged(f"snapshot {stage} reads back as {read_back.schema.simpleString()}")
         parts.append((stage, read_back))
     return _counts(parts)

@@ -144,15 +144,19 @@ def foreign_key_check(fact: DataFrame, column: str, dim: DataFrame, dim_name: st
         F.col("orphan_count").cast("long"), (F.col("orphan_count") == 0).alias("success"))
 
 
+def require(*results: DataFrame) -> None:
+    """Raise ``KeyCheckFailed`` if any of the key check results is not a success."""
+    if any(result.filter(~F.col("success")).count() for result in results):
+        raise KeyCheckFailed("warehouse keys do not hold; the previous tables stay published")
+
+
 def check_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Primary and foreign key results; raises ``KeyCheckFailed`` if any fails."""
     pk = (primary_key_check(tables[DIM_ROUTES], DIM_ROUTES, "route_id")
           .unionByName(primary_key_check(tables[DIM_WEATHER], DIM_WEATHER, "weather_id")))
     fk = (foreign_key_check(tables[FACT_TABLE], "route_id", tables[DIM_ROUTES], DIM_ROUTES)
           .unionByName(foreign_key_check(tables[FACT_TABLE], "weather_id", tables[DIM_WEATHER], DIM_WEATHER)))
-    failed = pk.filter(~F.col("success")).count() + fk.filter(~F.col("success")).count()
-    if failed:
-        raise KeyCheckFailed("warehouse keys do not hold; the previous tables stay published")
+    require(pk, fk)
     return pk
 
 
@@ -162,28 +166,34 @@ def check_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 def dim_routes(spark: SparkSession, source_dir: str, on_violation: str = "quarantine",
                ws: Workspace | None = None) -> DataFrame:
-    """Route dimension (``dimRoutes``) with dense ``route_id``."""
+    """Replace the route dimension (``dimRoutes``), with dense ``route_id``."""
     ws = _workspace(spark, source_dir, ws)
-    return ws.stage(DIM_ROUTES, lambda: build_dim_routes(
-        clean_routes(spark, source_dir, ws), domain_pairs(spark, source_dir), on_violation))
+    return ws.table(DIM_ROUTES, lambda: build_dim_routes(
+        clean_routes(spark, source_dir, ws), domain_pairs(spark, source_dir), on_violation),
+        lambda dim: require(primary_key_check(dim, DIM_ROUTES, "route_id")))
 
 
 def dim_hourly_weather(spark: SparkSession, source_dir: str, ws: Workspace | None = None) -> DataFrame:
-    """Hourly weather dimension (``dimHourlyWeatherInfo``) with dense ``weather_id``."""
+    """Replace the hourly weather dimension (``dimHourlyWeatherInfo``), with dense ``weather_id``."""
     ws = _workspace(spark, source_dir, ws)
-    return ws.stage(DIM_WEATHER, lambda: build_dim_weather(
-        clean_forecasts(spark, source_dir, ws), fetch_plan(spark, source_dir, ws)))
+    return ws.table(DIM_WEATHER, lambda: build_dim_weather(
+        clean_forecasts(spark, source_dir, ws), fetch_plan(spark, source_dir, ws)),
+        lambda dim: require(primary_key_check(dim, DIM_WEATHER, "weather_id")))
 
 
 def fact_hourly_route_weather(spark: SparkSession, source_dir: str, ws: Workspace | None = None) -> DataFrame:
-    """Fact table: every route paired with every weather row at its key.
+    """Replace the fact table: every route paired with every weather row at its key.
+
+    It is published only if all its keys are in the dimensions.
 
     The join's output is up to 168 rows per route, far more than its inputs;
     salting the hot keys keeps any one task's share of it bounded.
     """
     ws = _workspace(spark, source_dir, ws)
-    return ws.stage(FACT_TABLE, lambda: build_fact(dim_routes(spark, source_dir, ws=ws),
-                                                   dim_hourly_weather(spark, source_dir, ws)))
+    routes, weather = dim_routes(spark, source_dir, ws=ws), dim_hourly_weather(spark, source_dir, ws)
+    return ws.table(FACT_TABLE, lambda: build_fact(routes, weather), lambda fact: require(
+        foreign_key_check(fact, "route_id", routes, DIM_ROUTES),
+        foreign_key_check(fact, "weather_id", weather, DIM_WEATHER)))
 
 
 def fact_by_forecast_day(spark: SparkSession, source_dir: str, ws: Workspace | None = None) -> DataFrame:

@@ -71,7 +71,7 @@ class PublishedGroup:
             written[name] = self.spark.read.schema(df.schema).parquet(f"{self.root}/{run}/{name}").select(*df.columns)
         if before_publish is not None:
             before_publish(written)
-        self._publish({name: {"": f"{run}/{name}"} for name in tables}, based_on)
+        self.publish({name: {"": f"{run}/{name}"} for name in tables}, based_on)
         return written
 
     def replace_parts(self, table: str, rows: DataFrame, part: str, based_on: int) -> DataFrame:
@@ -84,10 +84,11 @@ class PublishedGroup:
         rows.write.partitionBy(part).parquet(f"{self.root}/{run}/{table}")
         new = {name.partition("=")[2]: f"{run}/{table}/{name}"
                for name in storage.names(self.spark, f"{self.root}/{run}/{table}") if name.startswith(f"{part}=")}
-        version = self._publish({table: self.folders(table, based_on) | new}, based_on)
+        version = self.publish({table: self.folders(table, based_on) | new}, based_on)
         return self.read(table, version) if new or based_on else rows.drop(part)
 
-    def _publish(self, tables: dict[str, dict[str, str]], based_on: int | None) -> int:
+    def publish(self, tables: dict[str, dict[str, str]], based_on: int | None = None) -> int:
+        """Make the given folders below ``root``, by table and part, the next version; returns its number."""
         while True:
             version = (self.version() if based_on is None else based_on) + 1
             try:
