@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cragcast.functions.coords import coordinate_key as key_of
@@ -79,40 +79,51 @@ def build_dim_routes(routes: DataFrame, domain_pairs: DataFrame, on_violation: s
             raise DomainViolation("cleaned routes hold rock or climbing types outside the closed domains")
     kept = flagged.filter(F.col("in_domains"))
     keyed = with_dense_key(kept, [F.col(key).asc_nulls_first() for key in keys], "route_id")
-    return keyed.select(
-        "route_id", "route_name", F.col("type").alias("climbing_type"), "safety_grade",
-        F.col("difficulty_grade").alias("climbing_grade"), "sector_name", "rocktype",
-        F.col("longitude").cast("float").alias("longitude"), F.col("latitude").cast("float").alias("latitude"),
-        F.col("routes_count").cast("int").alias("route_count"), "country", "county")
+    return keyed.select("route_id", *route_values())
+
+
+def route_values() -> list[Column]:
+    """The columns of the route dimension beside its key, from a cleaned route."""
+    return [F.col("route_name"), F.col("type").alias("climbing_type"), F.col("safety_grade"),
+            F.col("difficulty_grade").alias("climbing_grade"), F.col("sector_name"), F.col("rocktype"),
+            F.col("longitude").cast("float").alias("longitude"), F.col("latitude").cast("float").alias("latitude"),
+            F.col("routes_count").cast("int").alias("route_count"), F.col("country"), F.col("county")]
 
 
 def build_dim_weather(weather: DataFrame, planned: DataFrame) -> DataFrame:
-    """Hourly weather dimension keyed 1..N by (fetch seq, date).
+    """Hourly weather dimension keyed 1..N by (fetch seq, date)."""
+    with_seq = weather.join(planned.select("latitude", "longitude", "seq"), ["latitude", "longitude"])
+    keyed = with_dense_key(with_seq, [F.col("seq").asc(), F.col("date").asc()], "weather_id")
+    return keyed.select("weather_id", *weather_values())
+
+
+def weather_values() -> list[Column]:
+    """The columns of the weather dimension beside its key, from a cleaned forecast hour.
 
     Humidity and precipitation are rounded half to even into integers; the
     coordinate is narrowed to 32-bit floats; the instant becomes UTC wall time.
     """
-    with_seq = weather.join(planned.select("latitude", "longitude", "seq"), ["latitude", "longitude"])
-    keyed = with_dense_key(with_seq, [F.col("seq").asc(), F.col("date").asc()], "weather_id")
-    return keyed.select(
-        "weather_id", utc_wall_clock(F.col("date")).alias("date"),
-        F.bround("precipitation_percentage").cast("int").alias("precipitation_percentage"),
-        "temperature_c",
-        F.col("longitude").cast("float").alias("longitude"), F.col("latitude").cast("float").alias("latitude"),
-        F.bround("relative_humidity_percentage").cast("int").alias("relative_humidity_percentage"))
+    return [utc_wall_clock(F.col("date")).alias("date"),
+            F.bround("precipitation_percentage").cast("int").alias("precipitation_percentage"),
+            F.col("temperature_c"),
+            F.col("longitude").cast("float").alias("longitude"), F.col("latitude").cast("float").alias("latitude"),
+            F.bround("relative_humidity_percentage").cast("int").alias("relative_humidity_percentage")]
 
 
 def keyed(df: DataFrame) -> DataFrame:
     return df.withColumns({"lat_key": key_of(F.col("latitude")), "lon_key": key_of(F.col("longitude"))})
 
 
-def build_fact(dim_routes: DataFrame, dim_weather: DataFrame) -> DataFrame:
-    """One row per (route, weather row) with equal rounded keys."""
+def build_fact(dim_routes: DataFrame, dim_weather: DataFrame, *also: Column) -> DataFrame:
+    """One row per (route, weather row) with equal rounded keys.
+
+    ``also`` are further columns, which may use ``lat_key`` and ``lon_key``.
+    """
     routes = keyed(dim_routes.select("route_id", "latitude", "longitude")).select("route_id", *KEY)
     weather = keyed(dim_weather).select("weather_id", "date", "relative_humidity_percentage",
                                         "temperature_c", "precipitation_percentage", *KEY)
     pairs = skew_aware_join(routes, weather, KEY, salt_by=["route_id"])
-    return pairs.select(*FACT_SCHEMA.fieldNames())
+    return pairs.select(*FACT_SCHEMA.fieldNames(), *also)
 
 
 def primary_key_check(df: DataFrame, table: str, column: str) -> DataFrame:

@@ -19,6 +19,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cragcast.sources import storage
 
@@ -87,6 +88,37 @@ class PublishedGroup:
         version = self.publish({table: self.folders(table, based_on) | new}, based_on)
         return self.read(table, version) if new or based_on else rows.drop(part)
 
+    def replace_in_tables(self, tables: dict, part: str, replaced: list[str], based_on: int,
+                          before_publish=None) -> dict[str, DataFrame]:
+        """Replace the parts ``replaced`` of several tables together, and keep their other parts.
+
+        Tables are given as in ``write``, with their part in column ``part``; those
+        without that column are replaced whole.  ``before_publish`` gets the rows as
+        written and the whole tables as they would be.  Returns the whole tables.
+        """
+        run = uuid.uuid4().hex
+        written: dict[str, DataFrame] = {}
+        folders: dict[str, dict[str, str]] = {}
+        whole: dict[str, DataFrame] = {}
+        for name, table in tables.items():
+            df = table(dict(written)) if callable(table) else table
+            place, in_parts = f"{run}/{name}", part in df.columns
+            writer = df.hint("rebalance", F.col(part)).write.partitionBy(part) if in_parts else df.write
+            writer.parquet(f"{self.root}/{place}")
+            written[name] = self.spark.read.schema(df.schema).parquet(f"{self.root}/{place}").select(*df.columns)
+            folders[name] = {"": place}
+            if in_parts:
+                kept = {key: folder for key, folder in self.folders(name, based_on).items() if key not in replaced}
+                folders[name] = kept | {found.partition("=")[2]: f"{place}/{found}" for found in
+                                        storage.names(self.spark, f"{self.root}/{place}") if found.startswith(f"{part}=")}
+            # Without any part the folder just written, which is empty, stands for the table.
+            paths = [f"{self.root}/{folder}" for folder in folders[name].values()] or [f"{self.root}/{place}"]
+            whole[name] = self.spark.read.schema(df.drop(part).schema).parquet(*paths)
+        if before_publish is not None:
+            before_publish(written, whole)
+        self.publish(folders, based_on)
+        return whole
+
     def publish(self, tables: dict[str, dict[str, str]], based_on: int | None = None) -> int:
         """Make the given folders below ``root``, by table and part, the next version; returns its number."""
         while True:
