@@ -509,8 +509,59 @@ SELECT request_id, day, CAST(rank AS INTEGER) AS rank, crag_id, good_hours, matc
 FROM ranked WHERE rank <= k"""
 
 
+_WISHES = {"county": ["county"], "climbing_types": ["climbing_types"], "rock_types": ["rock_types"], "grades": ["grades"],
+           "temperature": ["temp_min_c", "temp_max_c"], "humidity": ["humidity_max_pct"],
+           "precipitation": ["precipitation_max_mm"]}
+
+
+def _without(wish: str) -> str:
+    """The requests that have a wish, without it and with negative ids of their own."""
+    columns = _WISHES[wish]
+    given = " OR ".join(f"len({c}) > 0" if c.endswith(("types", "grades")) else f"{c} IS NOT NULL" for c in columns)
+    number = list(_WISHES).index(wish)
+    return (f"SELECT * REPLACE (-(request_id * 7 + {number}) - 1 AS request_id, {', '.join(f'NULL AS {c}' for c in columns)}) "
+            f"FROM trip_requests WHERE {given}")
+
+
+TRIP_RELAXATIONS_SQL = "WITH all_requests AS (SELECT * FROM trip_requests UNION ALL " + " UNION ALL ".join(
+    map(_without, _WISHES)) + ")," + _FITTING.replace("trip_requests", "all_requests") + f"""
+SELECT (-request_id - 1) // 7 AS request_id, {list(_WISHES)}[(-request_id - 1) % 7 + 1] AS wish,
+       count(DISTINCT crag_id) AS crags, count(*) AS crag_hours
+FROM fitting
+WHERE request_id < 0 AND (-request_id - 1) // 7 NOT IN (SELECT request_id FROM fitting WHERE request_id >= 0)
+GROUP BY ALL"""
+
+
 # ---------------------------------------------------------------- outlooks
 
+FORECAST_GAP_FILL_SQL = "WITH" + _HOURLY + """,
+lenders AS (
+    SELECT * FROM weather WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+),
+gaps AS (
+    SELECT latitude, longitude FROM plan ANTI JOIN weather USING (latitude, longitude)
+    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+),
+pairs AS (
+    SELECT g.latitude, g.longitude, s.latitude AS source_latitude, s.longitude AS source_longitude,
+           2 * 6371 * asin(least(1, sqrt(pow(sin(radians(g.latitude - s.latitude) / 2), 2)
+               + cos(radians(g.latitude)) * cos(radians(s.latitude))
+               * pow(sin(radians(g.longitude - s.longitude) / 2), 2)))) AS distance_km
+    FROM gaps g, (SELECT DISTINCT latitude, longitude FROM lenders) s
+),
+borrowed AS (
+    SELECT p.*, w.date, w.temperature_c, w.relative_humidity_percentage, w.precipitation_percentage
+    FROM pairs p JOIN lenders w ON p.source_latitude = w.latitude AND p.source_longitude = w.longitude
+    WHERE distance_km <= 25
+    QUALIFY row_number() OVER (PARTITION BY p.latitude, p.longitude, w.date
+                               ORDER BY round(distance_km, 9), source_latitude, source_longitude) = 1
+)
+SELECT latitude, longitude, date, temperature_c, relative_humidity_percentage, precipitation_percentage,
+       latitude AS source_latitude, longitude AS source_longitude, CAST(0 AS DOUBLE) AS distance_km FROM weather
+UNION ALL
+SELECT latitude, longitude, date, temperature_c, relative_humidity_percentage, precipitation_percentage,
+       source_latitude, source_longitude, distance_km FROM borrowed"""
+
 GOOD_WEATHER_WINDOWS_SQL = "WITH" + _HOURLY + """,
 marked AS (
     SELECT *, coalesce(temperature_c BETWEEN 5 AND 25 AND relative_humidity_percentage <= 80
@@ -649,4 +700,6 @@ REFERENCE_SQL = {
     "forecast_drift_by_lead": FORECAST_DRIFT_BY_LEAD_SQL,
     "stale_forecast_report": STALE_FORECAST_REPORT_SQL,
     "trip_weather_alerts": TRIP_WEATHER_ALERTS_SQL,
+    "trip_relaxations": TRIP_RELAXATIONS_SQL,
+    "forecast_gap_fill": FORECAST_GAP_FILL_SQL,
 }
