@@ -515,21 +515,20 @@ _WISHES = {"county": ["county"], "climbing_types": ["climbing_types"], "rock_typ
 
 
 def _without(wish: str) -> str:
-    """The requests that have a wish, without it and with negative ids of their own."""
+    """The fruitless requests that have a wish, without it and with ids of their own."""
     columns = _WISHES[wish]
     given = " OR ".join(f"len({c}) > 0" if c.endswith(("types", "grades")) else f"{c} IS NOT NULL" for c in columns)
     number = list(_WISHES).index(wish)
-    return (f"SELECT * REPLACE (-(request_id * 7 + {number}) - 1 AS request_id, {', '.join(f'NULL AS {c}' for c in columns)}) "
-            f"FROM trip_requests WHERE {given}")
+    return (f"SELECT * REPLACE (request_id * 7 + {number} AS request_id, {', '.join(f'NULL AS {c}' for c in columns)}) "
+            f"FROM trip_requests WHERE ({given}) AND request_id NOT IN (SELECT request_id FROM fruitful)")
 
 
-TRIP_RELAXATIONS_SQL = "WITH all_requests AS (SELECT * FROM trip_requests UNION ALL " + " UNION ALL ".join(
-    map(_without, _WISHES)) + ")," + _FITTING.replace("trip_requests", "all_requests") + f"""
-SELECT (-request_id - 1) // 7 AS request_id, {list(_WISHES)}[(-request_id - 1) % 7 + 1] AS wish,
+TRIP_RELAXATIONS_SQL = ("WITH fruitful AS MATERIALIZED (SELECT DISTINCT request_id FROM (" + ROUTES_IN_GOOD_WEATHER_SQL
+                        + ")),\nrelaxed AS MATERIALIZED (" + "\nUNION ALL ".join(map(_without, _WISHES)) + "),"
+                        + _FITTING.replace("trip_requests", "relaxed") + f"""
+SELECT request_id // 7 AS request_id, {list(_WISHES)}[request_id % 7 + 1] AS wish,
        count(DISTINCT crag_id) AS crags, count(*) AS crag_hours
-FROM fitting
-WHERE request_id < 0 AND (-request_id - 1) // 7 NOT IN (SELECT request_id FROM fitting WHERE request_id >= 0)
-GROUP BY ALL"""
+FROM fitting GROUP BY ALL""")
 
 
 # ---------------------------------------------------------------- outlooks
