@@ -28,19 +28,23 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(words, lambda word: word.rlike(r"\p{L}")))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.6) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.6,
+               min_urls: int = 5) -> DataFrame:
     """Token combinations that predict a blocked url.
 
     ``labelled`` has ``tokens`` and the boolean ``blocked``.  Keeps combinations
-    that occur, together with the label, in at least ``min_support`` of the urls,
+    that occur, together with the label, in at least ``min_support`` of the urls
+    and in at least ``min_urls`` of them, as fewer may agree by chance,
     and of which at least ``min_confidence`` are blocked; a combination that holds
     all tokens of a shorter one adds nothing and is dropped.  ``anchor`` is the
     token under which the inverted index files the rule: its rarest.
     """
     baskets = labelled.where("tokens is not null and blocked is not null").select(
         F.when(F.col("blocked"), F.array_append("tokens", F.lit(BLOCKED))).otherwise(F.col("tokens")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.where(F.col("consequent")[0] == BLOCKED).select(
+    urls = baskets.count()
+    least = min(max(min_support, (min_urls - 0.5) / max(urls, 1)), 1.0)
+    model = FPGrowth(itemsCol="items", minSupport=least, minConfidence=min_confidence).fit(baskets)
+    rules = model.associationRules.where((F.col("consequent")[0] == BLOCKED) & (F.lit(urls) >= min_urls)).select(
         F.col("antecedent").alias("rule_tokens"), "confidence", "support")
     singles = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
     filed = (rules.withColumn("token", F.explode("rule_tokens")).join(singles, "token")

@@ -258,6 +258,21 @@ def test_url_rules(spark):
     assert url_filter.mine_rules(labelled.limit(0)).count() == 0
 
 
+def test_mined_url_rules_rest_on_enough_urls_and_hold_for_others(spark):
+    rng = random.Random(8)
+    # Made-up tokens: "casino" leads to unwanted text nine times in ten; every url also has a word of its own.
+    rows = [(["casino" if bad else "library", f"own{i}x"], bad != (rng.random() < 0.1))
+            for i in range(400) for bad in [rng.random() < 0.5]]
+    rows += [(["seldom"], True)] * 4
+    learned = spark.createDataFrame(rows[::2] + rows[-3::2], "tokens array<string>, blocked boolean")
+    mined = url_filter.mine_rules(learned, min_support=0.0001)
+    assert [r["rule_tokens"] for r in mined.collect()] == [["casino"]]
+    held_out = [("casino" in tokens) == blocked for tokens, blocked in rows[1:400:2]]
+    assert sum(held_out) > 0.8 * len(held_out)
+    few = spark.createDataFrame([(["seldom"], True)] * 4, "tokens array<string>, blocked boolean")
+    assert url_filter.mine_rules(few).count() == 0
+
+
 def test_languages_and_quality_of_held_out_texts(spark, empty):
     rng = random.Random(5)
     # Two made-up languages: their words repeat, as those of real ones do.
