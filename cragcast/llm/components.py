@@ -16,7 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     are ignored.  Distributed union-find: each round first points all larger
     neighbours of a node at its smallest neighbour, then all smaller ones, so
     chains shorten by a constant factor and every component ends as a star
-    around its smallest node.  No node's neighbours are gathered in one task.
+    around its smallest node.  Neighbours are streamed through joins and partial
+    aggregates, never held together.  Those of one node share a join key, so a
+    task may read them all unless Spark's adaptive execution splits them.
     """
     left, right = (F.col(c) for c in links.columns)
     edges = save(links.select(F.greatest(left, right).alias("hi"), F.least(left, right).alias("lo"))
