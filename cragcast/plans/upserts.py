@@ -14,10 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cragcast.functions.timecols import utc_day
 from cragcast.operators.dedupe import latest_per_key
 from cragcast.plans.catalogue import nested_route_count
-from cragcast.plans.forecasts import UPSERT_COLUMNS, merge_latest, responses_table
+from cragcast.plans.forecasts import UPSERT_COLUMNS, latest_first, latest_hours, responses_table, touched_days
 from cragcast.sources import storage
 from cragcast.sources.published import PublishedGroup
 from cragcast.sources.snapshots import Workspace
@@ -91,20 +90,15 @@ def merge_weather(spark: SparkSession, table: str, responses: DataFrame, staging
     response_id) per key, so repeating it after a stop, or with the same
     responses, gives the same table.
     """
-    incoming = merge_latest(None, responses).withColumn("day", utc_day(F.col("date")))
-    incoming.write.mode("overwrite").parquet(f"{staging}/incoming")
-    incoming = spark.read.parquet(f"{staging}/incoming")
-    days = [r["day"] for r in incoming.select("day").distinct().collect()]   # bounded by the forecast horizon
-    if storage.exists(spark, table) and days:
+    merged = latest_hours(responses)
+    if storage.exists(spark, table):
+        days = [r["day"] for r in touched_days(responses).collect()]   # bounded by the forecast horizon
         current = spark.read.schema(WEATHER_TABLE_SCHEMA).parquet(table).filter(F.col("day").isin(*days))
-        combined = current.unionByName(incoming.select(*current.columns))
-    else:
-        combined = incoming
-    merged = latest_per_key(combined, ["latitude", "longitude", "date"],
-                            [F.col("fetched_at").desc(), F.col("response_id").desc()], null_keys="drop")
-    merged.write.mode("overwrite").parquet(f"{staging}/merged")
-    (spark.read.parquet(f"{staging}/merged").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
+        latest_per_key(current.unionByName(merged), ["day", "latitude", "longitude", "date"], latest_first(),
+                       null_keys="drop").write.mode("overwrite").parquet(f"{staging}/merged")
+        # In order of coordinates, values repeat from row to row and take less space.
+        merged = spark.read.parquet(f"{staging}/merged").sortWithinPartitions("day", "latitude", "longitude", "date")
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
     return spark.read.schema(WEATHER_TABLE_SCHEMA).parquet(table)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from cragcast.functions.timecols import utc_day
 from cragcast.plans.catalogue_files import clean_file_routes, newest_objects
-from cragcast.plans.forecasts import UPSERT_COLUMNS, length_rejects
+from cragcast.plans.forecasts import UPSERT_COLUMNS, length_rejects, touched_days
 from cragcast.plans.upserts import (CATALOGUE_COLUMNS, WEATHER_TABLE_SCHEMA, catalogue_from_versions, crag_versions,
                                     merge_weather)
 from cragcast.plans.weather import is_good_hour
@@ -111,8 +111,7 @@ class ForecastMerge:
         staging = f"{self.root}/staging/{epoch_id}"
         merged = merge_weather(self.spark, self.weather_path, batch, staging)
         if self.good_hours:
-            incoming = self.spark.read.parquet(f"{staging}/incoming")
-            days = [r["day"] for r in incoming.select("day").distinct().collect()]   # the forecast horizon
+            days = [r["day"] for r in touched_days(batch).collect()]   # the forecast horizon
             if days:
                 revised = good_hours_of(merged.filter(F.col("day").isin(*days)))
                 (revised.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -53,3 +53,9 @@ def test_scan_reads_only_the_needed_columns(spark, sf_small):
     df = forecasts.fetch_status_summary(spark, sf_small)
     scans = [line for line in plan_text(df).split("\n") if "FileScan parquet" in line]
     assert scans and all("temperature_2m" not in line and "precipitation" not in line for line in scans)
+
+
+def test_merging_forecasts_shuffles_responses_not_hours(spark, sf_small):
+    text = plan_text(forecasts.merge_latest(None, forecasts.responses_table(spark, sf_small)))
+    above_unpacking = text[:text.index("Generate")]
+    assert "Window" in above_unpacking and "Exchange" not in above_unpacking
