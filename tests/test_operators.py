@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cragcast.operators.dedupe import latest_per_key
+from cragcast.operators.dedupe import latest_per_key, latest_stored_rows
 from cragcast.operators.dense_keys import with_dense_key
 from cragcast.operators.joins import hot_keys, skew_aware_join
 from cragcast.plans.catalogue import flatten
@@ -58,3 +58,15 @@ def test_flatten_keeps_placeholders(spark):
     flat = flatten(df, crag_columns=["crag_id"])
     rows = sorted((r["crag_id"], r["sector_pos"], r["route_pos"]) for r in flat.collect())
     assert rows == [(1, None, None), (2, None, None), (3, 0, None), (4, 0, None), (4, 1, 0), (4, 1, 1)]
+
+
+def test_latest_stored_rows_leave_wide_rows_in_place(spark, tmp_path):
+    rows = [(i % 70_000, i // 70_000, "wide") for i in range(100_000)] + [(None, 9, "no key"), (5, 1, "wide")]
+    spark.createDataFrame(rows, "id int, version int, payload string").coalesce(2).write.parquet(str(tmp_path / "t"))
+    table = spark.read.parquet(str(tmp_path / "t"))
+    latest = latest_stored_rows(table, "id", "version")
+    expected = latest_per_key(table, ["id"], [F.col("version").desc()], null_keys="drop")
+    assert latest.count() == 70_000 and latest.exceptAll(expected).count() == 0
+    shuffles = [line for line in latest._jdf.queryExecution().toString().split("\n") if "Exchange hashpartitioning" in line]
+    assert shuffles and "payload" not in "".join(shuffles)
+    assert "SortMergeJoin" not in latest._jdf.queryExecution().toString()
