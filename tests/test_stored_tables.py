@@ -96,3 +96,21 @@ def test_weather_is_numbered_with_one_shuffle_of_its_hours(spark):
     assert order == sorted(order)
     shuffles = [line for line in dim._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange" in line]
     assert not any("rangepartitioning" in line for line in shuffles)
+
+
+def test_facts_by_day_are_neither_shuffled_nor_sorted(spark):
+    hours = spark.sql("""select int(id) weather_id, timestampadd(HOUR, id, timestamp_ntz'2026-03-14 20:00:00') date,
+        float(id % 2) latitude, float(id % 2) longitude, 70 relative_humidity_percentage, 9F temperature_c,
+        0 precipitation_percentage from range(9)""")
+    routes = spark.sql("select int(id) route_id, float(id % 2) latitude, float(id % 2) longitude from range(3)")
+    by_day = warehouse.build_fact_by_day(routes, hours)
+    assert sorted(by_day.drop("forecast_day").collect()) == sorted(warehouse.build_fact(routes, hours).collect())
+    assert by_day.where("forecast_day = date'2026-03-14'").count() == 2 * 2 + 1 * 2
+    broadcast_limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")   # as for large tables
+    try:
+        plan = warehouse.build_fact_by_day(routes, hours)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    above_join = plan[:plan.index("SortMergeJoin")]
+    assert "Exchange" not in above_join and "Sort [" not in above_join
