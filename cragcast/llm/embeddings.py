@@ -15,6 +15,9 @@ from cragcast.llm.common import save
 from cragcast.llm.components import connected_components
 
 FAN_OUT = 4
+# Blocks are compared in pairs of groups: at least so many groups keep all cores
+# busy, and at most so many blocks in one (about 1 MB each) fit into a task's memory.
+LEAST_GROUPS, BLOCKS_PER_GROUP = 16, 64
 
 
 def _usable(vector: Column) -> Column:
@@ -50,12 +53,17 @@ def vector_components(vectors: DataFrame, min_cosine: float = 0.9, leading: int
             "kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
-    """Unit vectors in double precision, one row each."""
+def _padded(column: pa.Array, width: int) -> np.ndarray:
+    """Vectors as 32-bit floats, one row each, filled up with zeros."""
     lengths = pc.list_value_length(column).to_numpy(zero_copy_only=False)
-    flat = column.flatten().to_numpy(zero_copy_only=False).astype(float)
-    rows = np.zeros((len(column), width))
-    rows[np.arange(width) < lengths[:, None]] = flat
+    rows = np.zeros((len(column), width), np.float32)
+    rows[np.arange(width) < lengths[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
+    return rows
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    """Unit vectors in double precision, one row each."""
+    rows = vectors.astype(float)
     rows /= np.abs(rows).max(axis=1, keepdims=True, initial=1e-300)  # keeps the squares in range
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
@@ -68,13 +76,13 @@ def _grid_blocks(distinct: DataFrame, min_cosine: float, leading: int, block_row
     """
     width = distinct.agg(F.max(F.size("embedding"))).first()[0] or 1
     fitted = distinct.select("embedding").orderBy(F.xxhash64("embedding")).limit(sample).toArrow()
-    fitted = _matrix(fitted["embedding"].combine_chunks(), width) if len(fitted) else np.eye(1, width)
+    fitted = _unit(_padded(fitted["embedding"].combine_chunks(), width)) if len(fitted) else np.eye(1, width)
     basis = np.linalg.eigh(fitted.T @ fitted)[1][:, ::-1][:, :leading]
     side = math.sqrt(2 - 2 * min_cosine)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = np.floor(_matrix(batch.column("embedding"), width) @ basis / side).astype(np.int32)
+            cells = np.floor(_unit(_padded(batch.column("embedding"), width)) @ basis / side).astype(np.int32)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells.tolist(), pa.list_(pa.int32()))],
                                              ["node", "copies", "embedding", "cell"])
 
@@ -90,10 +98,10 @@ def _grid_blocks(distinct: DataFrame, min_cosine: float, leading: int, block_row
             yield block(pa.Table.from_batches(held))
 
     def block(table: pa.Table) -> pa.RecordBatch:
-        unit = _matrix(table["embedding"].combine_chunks(), width)
-        near = unit @ basis
+        vectors = _padded(table["embedding"].combine_chunks(), width)
+        near = _unit(vectors) @ basis
         return pa.RecordBatch.from_pylist([{
-            "lows": near.min(axis=0).tolist(), "highs": near.max(axis=0).tolist(), "vectors": unit.tobytes(),
+            "lows": near.min(axis=0).tolist(), "highs": near.max(axis=0).tolist(), "vectors": vectors.tobytes(),
             "nodes": table["node"].to_numpy().tobytes(), "copies": table["copies"].to_numpy().tobytes()}])
 
     placed = distinct.select("node", "copies", "embedding").mapInArrow(
@@ -107,11 +115,16 @@ def _joined(blocks: DataFrame, min_cosine: float) -> DataFrame:
     """Compare the blocks that can hold links.
 
     Rows with ``other`` are links that connect what the two blocks link; rows
-    without it give a node's number of linked vectors there.
+    without it give a node's number of linked vectors there.  A block can be near
+    most others, so blocks are not shuffled once per pair: each task reads two
+    groups of blocks from their files.
     """
     near = _near_blocks(blocks.select("block", "lows", "highs"), 2 - 2 * min_cosine + 1e-9)
-    left, right = (blocks.select(*(F.col(c).alias(f"{c}_{side}") for c in ("block", "vectors", "nodes", "copies")))
-                   for side in "ab")
+    count = blocks.count()
+    parts = max(min(count, LEAST_GROUPS), -(-count // BLOCKS_PER_GROUP), 1)
+    left, right = (blocks.coalesce(parts).select(*(F.col(c).alias(f"{c}_{side}")
+                                                   for c in ("block", "vectors", "nodes", "copies"))) for side in "ab")
+    partners = near.groupBy("block_a").agg(F.collect_list("block_b").alias("partners"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,7 +133,8 @@ def _joined(blocks: DataFrame, min_cosine: float) -> DataFrame:
                 found = _compare_blocks(row, min_cosine)
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], ["node", "other", "links"])
 
-    return (near.join(left, "block_a").join(right, "block_b").repartition(F.col("block_a"), F.col("block_b"))
+    return (left.join(F.broadcast(partners), "block_a")
+            .join(right.hint("shuffle_replicate_nl"), F.array_contains("partners", F.col("block_b"))).drop("partners")
             .mapInArrow(compare, "node long, other long, links long"))
 
 
@@ -158,7 +172,7 @@ def _near_blocks(boxes: DataFrame, most: float) -> DataFrame:
 
 def _compare_blocks(row: dict, min_cosine: float) -> tuple[list, list, list]:
     nodes, copies = ([np.frombuffer(row[f"{name}_{side}"], np.int64) for side in "ab"] for name in ("nodes", "copies"))
-    left, right = (np.frombuffer(row[f"vectors_{side}"]).reshape(len(n), -1) for side, n in zip("ab", nodes))
+    left, right = (_unit(np.frombuffer(row[f"vectors_{side}"], np.float32).reshape(len(n), -1)) for side, n in zip("ab", nodes))
     hits = np.concatenate([left[i:i + 512] @ right.T >= min_cosine for i in range(0, len(left), 512)])
     same = row["block_a"] == row["block_b"]
     if same:

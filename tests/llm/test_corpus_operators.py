@@ -145,6 +145,14 @@ def test_embedding_links_match_all_pairs(spark):
     assert embeddings.vector_components(table.limit(0)).count() == 0
 
 
+def test_embedding_blocks_are_compared_without_a_shuffle_per_pair(spark):
+    vectors = np.random.default_rng(5).standard_normal((60, 4)).tolist()
+    rows = [(i, 1, vector) for i, vector in enumerate(vectors)]
+    blocks = embeddings._grid_blocks(spark.createDataFrame(rows, "node long, copies long, embedding array<float>"), 0.9, 2, 8, 60)
+    plan = embeddings._joined(blocks, 0.9)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[plan.index("MapInArrow"):plan.index("CartesianProduct")]
+
+
 def test_packing_keeps_every_token_once(documents, empty):
     path = packing.default_tokenizer()
     rows = packing.pack_documents(documents.where("doc_id <> 3"), path).collect()
