@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from cragcast.session import checkpoint_root
+from cragcast.sources import storage
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -17,14 +16,8 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def save(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
-
-    Later steps then read files that survive the loss of an executor instead of
-    repeating the work.  Meant for results much smaller than the corpus.
-    """
-    path = f"{checkpoint_root(df.sparkSession)}/llm/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` to the shared checkpoint folder and read it back; for results much smaller than the corpus."""
+    return storage.save(df, "llm")
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -60,6 +60,12 @@ def test_flatten_keeps_placeholders(spark):
     assert rows == [(1, None, None), (2, None, None), (3, 0, None), (4, 0, None), (4, 1, 0), (4, 1, 1)]
 
 
+def test_numbered_rows_are_kept_in_files_by_column(spark):
+    keyed = with_dense_key(spark.range(20), [F.col("id").desc()], "k")
+    plan = keyed._jdf.queryExecution().toString()
+    assert "FileScan parquet" in plan and "ExistingRDD" not in plan
+
+
 def test_latest_stored_rows_leave_wide_rows_in_place(spark, tmp_path):
     rows = [(i % 70_000, i // 70_000, "wide") for i in range(100_000)] + [(None, 9, "no key"), (5, 1, "wide")]
     spark.createDataFrame(rows, "id int, version int, payload string").coalesce(2).write.parquet(str(tmp_path / "t"))
