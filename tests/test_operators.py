@@ -66,11 +66,20 @@ def test_numbered_rows_are_kept_in_files_by_column(spark):
     assert "FileScan parquet" in plan and "ExistingRDD" not in plan
 
 
+def test_latest_stored_rows_by_two_keys_among_given_ones(spark, tmp_path):
+    rows = [(0.0, 1, 1, "a"), (-0.0, 1, 2, "b"), (1.0, 1, 3, "c"), (1.0, None, 4, "d"), (2.0, 1, 5, "e"), (0.0, 1, 9, "unusable")]
+    spark.createDataFrame(rows, "x double, y int, version int, payload string").write.parquet(str(tmp_path / "t"))
+    table = spark.read.parquet(str(tmp_path / "t")).filter("payload <> 'unusable'")
+    among = spark.createDataFrame([(0.0, 1), (1.0, 1), (1.0, None), (1.0, 1)], "x double, y int")
+    latest = latest_stored_rows(table, ["x", "y"], ["version"], among)
+    assert sorted(row["payload"] for row in latest.collect()) == ["b", "c"]
+
+
 def test_latest_stored_rows_leave_wide_rows_in_place(spark, tmp_path):
     rows = [(i % 70_000, i // 70_000, "wide") for i in range(100_000)] + [(None, 9, "no key"), (5, 1, "wide")]
     spark.createDataFrame(rows, "id int, version int, payload string").coalesce(2).write.parquet(str(tmp_path / "t"))
     table = spark.read.parquet(str(tmp_path / "t"))
-    latest = latest_stored_rows(table, "id", "version")
+    latest = latest_stored_rows(table, ["id"], ["version"])
     expected = latest_per_key(table, ["id"], [F.col("version").desc()], null_keys="drop")
     assert latest.count() == 70_000 and latest.exceptAll(expected).count() == 0
     shuffles = [line for line in latest._jdf.queryExecution().toString().split("\n") if "Exchange hashpartitioning" in line]

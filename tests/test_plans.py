@@ -55,6 +55,13 @@ def test_scan_reads_only_the_needed_columns(spark, sf_small):
     assert scans and all("temperature_2m" not in line and "precipitation" not in line for line in scans)
 
 
+def test_choosing_forecasts_leaves_their_values_in_the_files(spark, sf_small):
+    responses = forecasts.responses_table(spark, sf_small)
+    text = plan_text(forecasts.latest_usable(responses, responses.select(*forecasts.COORD).distinct()))
+    chosen = text[:text.index("BroadcastExchange")]
+    assert "Exchange" not in chosen[:-len("Broadcast")] and "Window" not in text
+
+
 def test_merging_forecasts_shuffles_responses_not_hours(spark, sf_small):
     text = plan_text(forecasts.merge_latest(None, forecasts.responses_table(spark, sf_small)))
     above_unpacking = text[:text.index("Generate")]
