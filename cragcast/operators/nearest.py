@@ -11,6 +11,7 @@ lie far away in one place.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,9 +63,11 @@ def _written(df: DataFrame) -> DataFrame:
 
 
 def nearest_points(queries: DataFrame, targets: DataFrame, by: list[str], name: str,
-                   group_size: int = 32) -> DataFrame:
+                   group_size: int = 32, within_km: float = math.inf) -> DataFrame:
     """For each query, the nearest target with the same ``by`` values.
 
+    Targets farther away than ``within_km`` may be left out, which saves looking at their cubes.
+
     Both tables have ``latitude`` and ``longitude``, which must be on the sphere;
     targets are called by their column ``name``.  Returns the distinct ``by`` values and
     coordinates of the queries with ``name`` and ``distance_km``; queries without any
@@ -87,19 +90,26 @@ def nearest_points(queries: DataFrame, targets: DataFrame, by: list[str], name:
     known = Window.partitionBy(*query)
 
     def opened(found: DataFrame, level: int) -> DataFrame:
-        """The cubes of ``level`` inside those in ``found``, with the distances that their points can have."""
-        inner = cubes.where(F.col("level") == level)
-        return (found.join(inner, [*by, "outer"]).withColumns({"at_least": at_least, "at_most": at_most})
-                .select(*columns))
+        """The cubes of ``level`` inside those in ``found``, with the distances that their points can have.
 
-    start = _placed(queries.select(*query).distinct()).withColumn("outer", F.lit(0).cast("long"))
+        Cubes beyond what is known of a query are dropped here, before anything is shuffled by query.
+        """
+        inner = cubes.where(F.col("level") == level)
+        return (found.join(inner, [*by, "outer"]).withColumn("at_least", at_least)
+                .where(F.col("at_least") <= F.col("at_most") + ROUNDING)
+                .withColumn("at_most", F.least("at_most", at_most)).select(*columns))
+
+    # The limit as a chord, with some micrometres to spare; exact distances are left to the caller.
+    reach = 2 * math.sin(min(within_km / EARTH_RADIUS_KM, math.pi) / 2) + 1e-12
+    start = _placed(queries.select(*query).distinct()).withColumns(
+        {"outer": F.lit(0).cast("long"), "at_most": F.lit(reach)})
     found = opened(start, STEP)
     for level in range(2 * STEP, BITS + STEP + 1, STEP):
         found = _written(found.withColumn("at_most", F.min("at_most").over(known))
                          .where(F.col("at_least") <= F.col("at_most") + ROUNDING))
         if level > BITS or not found.where("open").limit(1).count():
             break
-        wide = found.where("open").select(*query, *AXES, F.col("cube").alias("outer"))
+        wide = found.where("open").select(*query, *AXES, F.col("cube").alias("outer"), "at_most")
         found = found.where("not open").union(opened(wide, level))
 
     points = leveled.select(*by, "level", "cube", name, *(F.col(c).alias(f"to_{c}") for c in POINT))

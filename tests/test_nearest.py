@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from cragcast.operators import nearest
 from cragcast.operators.nearest import nearest_points
 
 
@@ -40,3 +41,17 @@ def test_nearest_matches_all_pairs(spark, group_size):
         all_pairs = [(round(distance(here, t[1:3]), 7), t[3]) for t in named if t[0] == row["day"]]
         assert row["distance_km"] == pytest.approx(min(all_pairs)[0], abs=1e-6)
         assert row["id"] == min(all_pairs)[1]
+
+
+def test_a_limit_changes_nothing_within_it_and_saves_rows(spark, monkeypatch):
+    points = "select 1 day, 50 + id % 40 / 10D latitude, id div 40 / 10D longitude, id from range(1600)"
+    queries = spark.sql("select 1 day, 50.03D + id / 3D latitude, 0.04D + id / 5D longitude from range(15)")
+    written = []
+    write = nearest._written
+    monkeypatch.setattr(nearest, "_written", lambda df: written.append(df) or write(df))
+    near = nearest_points(queries, spark.sql(points), ["day"], "id", within_km=5.0).where("distance_km <= 5").collect()
+    limited = sum(df.count() for df in written[2:])
+    written.clear()
+    every = nearest_points(queries, spark.sql(points), ["day"], "id")
+    assert 0 < len(near) < every.count() and sorted(near) == sorted(every.where("distance_km <= 5").collect())
+    assert limited < sum(df.count() for df in written[2:])
