@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cragcast.functions.hashing import fingerprint
+from cragcast.functions.timecols import hour_bit, past_hour, utc_day
 from cragcast.operators import checks as C
 from cragcast.plans.catalogue import FLAT_COLUMNS, clean_routes, extract_locations
 from cragcast.plans.forecasts import clean_forecasts, coordinate_key, responses_table
 from cragcast.schemas import (CLIMBING_TYPE_DOMAIN, ROCK_TYPE_DOMAIN, ROUTE_PUBLIC_COLUMNS,
                               WEATHER_COLUMNS)
 from cragcast.sources.snapshots import Workspace
+from cragcast.sources.storage import save
 from cragcast.sources.tables import read_table
 
 CRAG_SUITE = "crag_suite"
@@ -222,10 +224,29 @@ def expect_between(spark: SparkSession, source_dir: str, ws: Workspace | None =
 
 def expect_no_duplicate_rows(spark: SparkSession, source_dir: str, ws: Workspace | None = None) -> DataFrame:
     """Weather rows minus distinct weather rows (nulls equal to nulls)."""
-    weather = weather_table(spark, source_dir, ws)
-    groups = weather.groupBy(*weather.columns).agg(F.count(F.lit(1)).alias("c"))
+    return duplicate_rows(weather_table(spark, source_dir, ws))
+
+
+def duplicate_rows(weather: DataFrame) -> DataFrame:
+    """Rows and repeated rows of hourly weather.
+
+    Equal rows have the same coordinate and instant.  So whole rows are only
+    compared on the days of coordinates that have fewer instants than rows.
+    """
+    parts = {"__latitude": F.col("latitude"), "__longitude": F.col("longitude"),
+             "__day": utc_day(F.col("date")), "__past_hour": past_hour(F.col("date"))}
+    counted = save(weather.withColumns(parts).groupBy(*parts).agg(
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.bit_count(F.bit_or(hour_bit(F.col("date")))), F.lit(0)).alias("instants")),
+        "weather_days")
+    repeated = counted.where("rows > instants")
+    groups = counted.where("rows = instants").select(F.col("rows").alias("c"), F.col("rows").alias("distinct"))
+    if not repeated.isEmpty():
+        same = [F.col(f"a.{name}").eqNullSafe(F.col(f"b.{name}")) for name in parts]
+        unsure = weather.withColumns(parts).alias("a").join(repeated.alias("b"), same, "left_semi")
+        groups = groups.unionByName(unsure.groupBy(*weather.columns).agg(
+            F.count(F.lit(1)).alias("c"), F.lit(1).cast("long").alias("distinct")).select("c", "distinct"))
     return (groups.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("element_count"),
-                       F.count(F.lit(1)).alias("distinct_rows"))
+                       F.coalesce(F.sum("distinct"), F.lit(0)).alias("distinct_rows"))
             .select(F.col("element_count").cast("long"),
                     (F.col("element_count") - F.col("distinct_rows")).cast("long").alias("duplicate_rows"))
             .withColumn("success", F.col("duplicate_rows") == 0))
